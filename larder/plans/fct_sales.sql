@@ -1,0 +1,50 @@
+-- Sales fact over the raw tables: current rows, left joins, first-order date per customer,
+-- exact decimal revenue rounded half away from zero.
+WITH
+lines AS (
+  SELECT order_id, product_id, unit_price, quantity, discount FROM order_details
+  QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY uploaded_at DESC) = 1
+),
+orders AS (
+  SELECT * FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY uploaded_at DESC) = 1
+),
+prod AS (
+  SELECT * FROM products
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY uploaded_at DESC) = 1
+),
+cat AS (
+  SELECT * FROM categories
+  QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY uploaded_at DESC) = 1
+),
+base AS (
+  SELECT l.order_id, l.product_id, c.category_name, o.customer_id,
+         translate(replace(replace(replace(replace(replace(replace(o.ship_name,
+           'ä', 'ae'), 'æ', 'ae'), 'ö', 'oe'), 'ø', 'oe'), 'ü', 'ue'), 'ß', 'ss'),
+           'àâáåçčéèêëěîïíłñńňôóõőřśšťùûúůűýźżž',
+           'aaaacceeeeeiiilnnnoooorsstuuuuuyzzz') AS customer_company_name_cleaned,
+         o.ship_country AS customer_country, o.order_date,
+         l.unit_price AS unit_price_orderdetails, p.unit_price AS unit_price_products,
+         l.quantity, l.discount
+  FROM lines l
+  LEFT JOIN orders o ON l.order_id = o.order_id
+  LEFT JOIN prod p ON l.product_id = p.product_id
+  LEFT JOIN cat c ON p.category_id = c.category_id
+),
+firsts AS (
+  SELECT customer_id, min(order_date) AS date_of_first_order FROM base GROUP BY customer_id
+)
+SELECT b.order_id, b.product_id, b.category_name, b.customer_id, b.customer_company_name_cleaned,
+       b.customer_country, b.order_date, f.date_of_first_order,
+       CASE WHEN b.order_date = f.date_of_first_order THEN 'new customer'
+            WHEN b.order_date > f.date_of_first_order THEN 'returning customer'
+            ELSE 'Error! order date before first order date?!' END AS new_customer_bool,
+       CAST(date_diff('day', CAST(f.date_of_first_order AS DATE), CAST(b.order_date AS DATE)) AS INTEGER)
+         AS elapsed_time_since_first_purchase_for_customer,
+       b.unit_price_orderdetails, b.unit_price_products, b.quantity, b.discount,
+       CAST(round(CAST(b.unit_price_orderdetails AS DECIMAL(14,4)) * CAST(b.quantity AS DECIMAL(12,0))
+                  * (1 - CAST(b.discount AS DECIMAL(5,4))), 2) AS DECIMAL(18,2)) AS total_amount_od,
+       CAST(round(CAST(b.unit_price_products AS DECIMAL(14,4)) * CAST(b.quantity AS DECIMAL(12,0))
+                  * (1 - CAST(b.discount AS DECIMAL(5,4))), 2) AS DECIMAL(18,2)) AS total_amount_p
+FROM base b
+LEFT JOIN firsts f ON b.customer_id IS NOT DISTINCT FROM f.customer_id
