@@ -86,12 +86,12 @@ def cohort_member_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-# (table, phone column, country expression) for every phone number held.
+# (table, phone column, country column or fixed country) for every phone number held.
 PHONE_SOURCES = [
-    ("customers", "phone", F.col("country")),
-    ("customers", "fax", F.col("country")),
-    ("employees", "home_phone", F.col("country")),
-    ("shippers", "phone", F.lit("USA")),
+    ("customers", "phone", ("column", "country")),
+    ("customers", "fax", ("column", "country")),
+    ("employees", "home_phone", ("column", "country")),
+    ("shippers", "phone", ("fixed", "USA")),
 ]
 
 
@@ -103,7 +103,8 @@ def phone_numbers_e164(spark: SparkSession, raw_dir: str) -> DataFrame:
         sources = [(c, country) for t, c, country in PHONE_SOURCES if t == table]
         entries = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-                     dialling_code(country).alias("dialling_code"))
+                     dialling_code(F.col(country[1]) if country[0] == "column" else F.lit(country[1]))
+                     .alias("dialling_code"))
             for c, country in sources
         ])
         frames.append(w.current(table).select(
