@@ -91,11 +91,6 @@ def row_checks(table: str) -> list[C.RowCheck]:
     return out
 
 
-def _ref(table: str, col: str):
-    # reports_to is text; every other reference compares in its own type
-    return F.col(col).cast("string") if (table, col) == ("employees", "employee_id") else F.col(col)
-
-
 def orphan_rows(w: RawWarehouse) -> DataFrame:
     """Every current child row whose non-null reference matches no current parent."""
     frames = []
@@ -112,7 +107,11 @@ def orphan_rows(w: RawWarehouse) -> DataFrame:
 
 def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failure count and status of every declared source check on the current raw tables."""
-    w = RawWarehouse(spark, raw_dir)
+    return source_checks(RawWarehouse(spark, raw_dir))
+
+
+def source_checks(w: RawWarehouse) -> DataFrame:
+    """All declared source checks over the current rows that ``w`` provides."""
     frames = []
     for table in RAW_TABLES:
         frames.append(C.count_row_checks(w.current(table), table, row_checks(table)))
