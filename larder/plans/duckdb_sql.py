@@ -571,3 +571,41 @@ FROM (SELECT table_name, column_name, value, count(*) AS value_count FROM (
 TABLE_PREVIEW = PRELUDE + """
 SELECT * EXCLUDE (uploaded_at) FROM c_orders ORDER BY order_id LIMIT 5
 """
+
+STREAM_ORDER_HISTORY = f"""
+SELECT order_id, valid_from, valid_to, updated_at, shipped_date, freight, scd_id FROM ({HISTORY_ORDERS})
+"""
+
+STREAM_SALES_FACT = FCT_SALES
+
+STREAM_DAILY_REVENUE_BY_COUNTRY = PRELUDE + """
+SELECT CAST(order_date AS DATE) AS order_day, customer_country,
+       CAST(sum(total_amount_od) AS DECIMAL(28,2)) AS revenue_od
+FROM fct WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DEDUP_ORDER_LINES = "SELECT DISTINCT * FROM order_details"
+
+_PARENTS = {
+    "order_details": [("order_id", "order_headers", "order_id"), ("product_id", "products", "product_id")],
+    "order_headers": [("customer_id", "customers", "customer_id"), ("employee_id", "employees", "employee_id"),
+                      ("ship_via", "shippers", "shipper_id")],
+    "products": [("category_id", "categories", "category_id")],
+    "employees": [("reports_to", "employees", "CAST(employee_id AS VARCHAR)")],
+}
+
+
+def _load_quality(table: str) -> str:
+    parents = _PARENTS.get(table, [])
+    joins = "".join(
+        f" LEFT JOIN (SELECT {pk} AS k, min(uploaded_at) AS f FROM {p} GROUP BY 1) p{i} ON t.{c} = p{i}.k"
+        for i, (c, p, pk) in enumerate(parents))
+    orphan = " + ".join(
+        f"(CASE WHEN t.{c} IS NOT NULL AND (p{i}.k IS NULL OR p{i}.f > t.uploaded_at) THEN 1 ELSE 0 END)"
+        for i, (c, _, _) in enumerate(parents)) or "0"
+    return (f"SELECT '{table}' AS table_name, t.uploaded_at, count(*) AS row_count, "
+            f"count(*) - count(DISTINCT ({', '.join('t.' + k.strip() for k in _KEYS[table].split(','))})) AS repeated_keys, "
+            f"CAST(sum({orphan}) AS BIGINT) AS orphan_refs FROM {table} t{joins} GROUP BY t.uploaded_at")
+
+
+LOAD_QUALITY_BY_BATCH = " UNION ALL ".join(_load_quality(t) for t in _KEYS)
