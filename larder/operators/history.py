@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions import ntz_literal
 from larder.sources.raw import LOAD_COLUMN
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -43,9 +44,11 @@ def prepare_batch(batch: DataFrame, keys: list[str], load_col: str = LOAD_COLUMN
     The result is hash-partitioned by the key, which every later step reuses.
     """
     columns = batch.columns
-    w_load = Window.partitionBy(*keys, load_col).orderBy(F.col("_fp"))
+    w_group = Window.partitionBy(*keys, load_col)
+    w_load = w_group.orderBy(F.col("_fp"))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    conflict = F.min("_fp").over(w_load) != F.max("_fp").over(w_load)
+    # over the whole group (no ordering), so every row sees all fingerprints
+    conflict = F.min("_fp").over(w_group) != F.max("_fp").over(w_group)
     guard = (
         F.when(null_key, F.raise_error(F.lit("batch refused: a key is null")))
         .when(
@@ -101,6 +104,10 @@ def merge_history(history: DataFrame, batch: DataFrame, keys: list[str],
     them.  Rows not newer than the open version are ignored.
     """
     source = [c for c in batch.columns]
+    # Both branches of the final union are hash-partitioned on the key; with
+    # adaptive execution they may end with different partition counts, so the
+    # union must not be planned as partition-aligned.
+    history.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
     fresh = prepare_batch(batch, keys, load_col)
@@ -122,7 +129,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, instant) -> DataFrame:
     """Versions valid at one instant: valid_from <= T < valid_to (null = open)."""
-    t = F.lit(instant).cast("timestamp_ntz") if not isinstance(instant, Column) else instant
+    t = instant if isinstance(instant, Column) else ntz_literal(instant)
     return history.where(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     )

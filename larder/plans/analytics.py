@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions import ntz_literal
 from larder.functions.money import TOTAL_TYPE, total
 from larder.functions.phones import dialling_code, to_e164
 from larder.operators.calendar import month_spine, month_start, months_between_starts
@@ -205,7 +206,7 @@ def customer_rfm(spark: SparkSession, raw_dir: str, reference_date: dt.date = dt
     r = F.lit(reference_date)
     fct = _w(spark, raw_dir).fct_sales().where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-        & (F.col("order_date") < r.cast("timestamp_ntz")))
+        & (F.col("order_date") < ntz_literal(reference_date)))
     return fct.groupBy("customer_id").agg(
         F.datediff(r, F.max("order_date").cast("date")).cast("int").alias("recency_days"),
         F.count_distinct("order_id").alias("frequency"),
