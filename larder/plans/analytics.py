@@ -30,7 +30,8 @@ def customer_revenue_totals(fct: DataFrame) -> DataFrame:
 
 def customer_revenue_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every customer of the fact ranked by revenue, once per price source."""
-    stats = customer_revenue_totals(_w(spark, raw_dir).fct_sales())
+    # read three times below, so computed once
+    stats = customer_revenue_totals(_w(spark, raw_dir).fct_sales()).checkpoint(eager=True)
     out = stats
     for suffix in ["od", "p"]:
         rev = f"revenue_{suffix}"
@@ -44,7 +45,8 @@ def customer_revenue_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
     """The n customers with the highest revenue, per price source."""
-    stats = customer_revenue_totals(_w(spark, raw_dir).fct_sales())
+    # read twice below, so computed once
+    stats = customer_revenue_totals(_w(spark, raw_dir).fct_sales()).checkpoint(eager=True)
     frames = []
     for suffix in ["od", "p"]:
         rev = f"revenue_{suffix}"
@@ -73,7 +75,7 @@ def sales_month_spine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_member_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per cohort member (array repeats once) with its lifetime totals."""
-    w = _w(spark, raw_dir)
+    w = RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer"})
     cohorts = w.dim_monthly_cohorts()
     lifetime = marts.customer_lifetime_revenue(w.fct_sales(), w.stg("customers")).where(
         F.col("customer_id_numeric").isNotNull())

@@ -51,9 +51,9 @@ def fct_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer dimension: one row per current customer."""
-    return RawWarehouse(spark, raw_dir).dim_customer()
+    return RawWarehouse(spark, raw_dir, reuse={"fct_sales"}).dim_customer()
 
 
 def dim_monthly_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly acquisition cohorts per customer country on a gap-free month grid."""
-    return RawWarehouse(spark, raw_dir).dim_monthly_cohorts()
+    return RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer"}).dim_monthly_cohorts()

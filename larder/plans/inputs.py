@@ -11,20 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.history import build_history
 from larder.plans import marts, staging
+from larder.session import checkpoint_root
 from larder.sources.raw import TABLE_KEYS, latest_rows, read_raw
 
 HISTORY_ID = {"order_details": "id"}
 
 
 class RawWarehouse:
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    """Raw tables and derived models of one landing folder.
+
+    With ``reuse=True`` (or a set of names such as ``{"fct_sales"}``) the
+    current rows (``current:<table>``) and the marts are written once to the
+    session's checkpoint folder the first time they are needed, so a job that
+    runs many checks over them reads them back instead of recomputing scans
+    and shuffles for every check.  A reliable checkpoint also cuts the lineage,
+    so a lost executor costs a re-read, not a recomputation.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, reuse: bool | set[str] = False):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.reuse = reuse
         self._memo: dict[str, DataFrame] = {}
 
-    def _cached(self, name, build):
+    def _cached(self, name, build, shared: bool = False):
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if shared and (self.reuse is True or (self.reuse and name in self.reuse)):
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
+            self._memo[name] = df
         return self._memo[name]
 
     def raw(self, table: str) -> DataFrame:
@@ -32,7 +48,8 @@ class RawWarehouse:
 
     def current(self, table: str) -> DataFrame:
         """Per key, the row of the latest load; exact repeats once."""
-        return latest_rows(self.raw(table), TABLE_KEYS[table])
+        return self._cached(f"current:{table}", lambda: latest_rows(self.raw(table), TABLE_KEYS[table]),
+                            shared=True)
 
     def history(self, table: str) -> DataFrame:
         return build_history(self.raw(table), TABLE_KEYS[table], id_col=HISTORY_ID.get(table))
@@ -46,11 +63,12 @@ class RawWarehouse:
     def fct_sales(self) -> DataFrame:
         return self._cached("fct_sales", lambda: marts.fct_sales(
             self.stg("order_details"), self.stg("order_headers"), self.stg("products"),
-            self.stg("categories")))
+            self.stg("categories")), shared=True)
 
     def dim_customer(self) -> DataFrame:
         return self._cached("dim_customer", lambda: marts.dim_customer(
-            self.stg("customers"), self.stg("order_headers"), self.fct_sales()))
+            self.stg("customers"), self.stg("order_headers"), self.fct_sales()), shared=True)
 
     def dim_monthly_cohorts(self, with_member_ids: bool = True) -> DataFrame:
-        return marts.dim_monthly_cohorts(self.dim_customer(), self.fct_sales(), with_member_ids)
+        return self._cached(f"dim_monthly_cohorts:{with_member_ids}", lambda: marts.dim_monthly_cohorts(
+            self.dim_customer(), self.fct_sales(), with_member_ids), shared=True)

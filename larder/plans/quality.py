@@ -107,7 +107,7 @@ def orphan_rows(w: RawWarehouse) -> DataFrame:
 
 def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Failure count and status of every declared source check on the current raw tables."""
-    return source_checks(RawWarehouse(spark, raw_dir))
+    return source_checks(RawWarehouse(spark, raw_dir, reuse=True))
 
 
 def source_checks(w: RawWarehouse) -> DataFrame:
@@ -186,13 +186,13 @@ def actual_grid_rows(cohorts: DataFrame):
 
 
 def mart_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = RawWarehouse(spark, raw_dir)
+    w = RawWarehouse(spark, raw_dir, reuse=True)
     return mart_checks(w.fct_sales(), w.dim_customer(), w.dim_monthly_cohorts())
 
 
 def cohort_grid_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row when the cohort grid's size differs from countries x months, none otherwise."""
-    w = RawWarehouse(spark, raw_dir)
+    w = RawWarehouse(spark, raw_dir, reuse=True)
     exp, act = expected_grid_rows(w.dim_customer(), w.fct_sales()), actual_grid_rows(w.dim_monthly_cohorts())
     return (spark.range(1)
             .select(exp.alias("expected_rows"), act.alias("actual_rows"))
@@ -317,7 +317,7 @@ def shipping_address_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def mismatch_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Affected rows and distinct entities per mismatched attribute."""
-    w = RawWarehouse(spark, raw_dir)
+    w = RawWarehouse(spark, raw_dir, reuse=True)
     ship = shipping_mismatch_rows(w).groupBy("attribute").agg(
         F.count(F.lit(1)).alias("mismatched_rows"), F.count_distinct("customer_id").alias("distinct_entities"))
     price = price_mismatch_rows(w).agg(
