@@ -609,3 +609,15 @@ def _load_quality(table: str) -> str:
 
 
 LOAD_QUALITY_BY_BATCH = " UNION ALL ".join(_load_quality(t) for t in _KEYS)
+
+ORDER_PRICE_VS_CATALOGUE_AT_ORDER = PRELUDE + """
+, pv AS (SELECT *, lead(uploaded_at) OVER (PARTITION BY product_id ORDER BY uploaded_at) AS valid_to
+         FROM (SELECT DISTINCT * FROM products))
+SELECT l.order_id, l.product_id, o.order_date, l.unit_price AS line_unit_price,
+       pv.unit_price AS catalogue_price_at_order, cp.unit_price AS current_catalogue_price,
+       l.unit_price - pv.unit_price AS gap_at_order
+FROM c_lines l LEFT JOIN c_orders o ON l.order_id = o.order_id
+LEFT JOIN pv ON pv.product_id = l.product_id AND pv.uploaded_at <= o.order_date
+  AND (pv.valid_to IS NULL OR o.order_date < pv.valid_to)
+LEFT JOIN c_products cp ON cp.product_id = l.product_id
+"""

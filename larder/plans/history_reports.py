@@ -38,6 +38,29 @@ def sales_with_customer_as_of_order(spark: SparkSession, raw_dir: str) -> DataFr
         F.col("_c_country").alias("country"))
 
 
+def order_price_vs_catalogue_at_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each current order line's price against the catalogue price valid when it was ordered.
+
+    The catalogue price at order time comes from the product history (the
+    version whose validity covers the order date), so a negotiated discount
+    shows as a gap while a later catalogue rise does not.  The current
+    catalogue price is shown beside it.
+    """
+    w = RawWarehouse(spark, raw_dir)
+    lines = w.current("order_details").select("order_id", "product_id", F.col("unit_price").alias("line_unit_price"))
+    orders = w.current("order_headers").select(F.col("order_id").alias("_oid"), "order_date")
+    facts = lines.join(orders, F.col("order_id") == F.col("_oid"), "left").drop("_oid")
+    at_order = as_of_join(facts, w.history("products"), "product_id", "product_id", "order_date",
+                          ["unit_price"], prefix="_at_")
+    current = w.current("products").select(F.col("product_id").alias("_pid"),
+                                            F.col("unit_price").alias("current_catalogue_price"))
+    out = at_order.join(current, F.col("product_id") == F.col("_pid"), "left")
+    return out.select(
+        "order_id", "product_id", "order_date", "line_unit_price",
+        F.col("_at_unit_price").alias("catalogue_price_at_order"), "current_catalogue_price",
+        (F.col("line_unit_price") - F.col("_at_unit_price")).alias("gap_at_order"))
+
+
 def catalogue_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every change of a product's catalogue price between consecutive versions."""
     history = RawWarehouse(spark, raw_dir).history("products")

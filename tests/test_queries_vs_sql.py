@@ -31,6 +31,8 @@ CASES = {
     "catalogue_price_changes": (history_reports.catalogue_price_changes, duckdb_sql.CATALOGUE_PRICE_CHANGES),
     "customer_change_log": (history_reports.customer_change_log, duckdb_sql.CUSTOMER_CHANGE_LOG),
     "late_arriving_orders": (history_reports.late_arriving_orders, duckdb_sql.LATE_ARRIVING_ORDERS),
+    "order_price_vs_catalogue_at_order": (history_reports.order_price_vs_catalogue_at_order,
+                                          duckdb_sql.ORDER_PRICE_VS_CATALOGUE_AT_ORDER),
     "null_required_columns": (quality.null_required_columns, duckdb_sql.NULL_REQUIRED_COLUMNS),
     "duplicate_keys": (quality.duplicate_keys, duckdb_sql.DUPLICATE_KEYS),
     "orphan_references": (quality.orphan_references, duckdb_sql.ORPHAN_REFERENCES),
