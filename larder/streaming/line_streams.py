@@ -108,17 +108,17 @@ def refresh_fact(spark: SparkSession, fact_root: str, lines_root: str, orders_ro
     store.publish_version(fact, fact_root, layout_by=["order_id"])
 
 
-def stream_sales_fact(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The sales fact maintained from two streams: order headers, then order lines.
+def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, products: DataFrame,
+                        categories: DataFrame, out_dir: str) -> None:
+    """Run the order-line stream, then the order stream, folding each batch into the fact.
 
     Each micro-batch updates the latest-row state of its table and rebuilds
     only the fact rows of the customers it touches.  A line that lands before
     its order appears with null order columns and is completed when the
-    order's batch arrives.
+    order's batch arrives.  Both streams keep their progress in checkpoints
+    under ``out_dir``, so a later call resumes with the loads that arrived since.
     """
-    out_dir = out_dir or scratch_path(spark, "stream-fact")
-    w = RawWarehouse(spark, raw_dir)
-    products, categories = w.stg("products"), w.stg("categories")
+    spark = line_stream.sparkSession
     roots = {t: f"{out_dir}/state/{t}" for t in ["order_headers", "order_details"]}
     fact_root = f"{out_dir}/fct_sales"
 
@@ -130,7 +130,18 @@ def stream_sales_fact(spark: SparkSession, raw_dir: str, out_dir: str | None = N
                          products, categories, touched)
         return apply
 
-    for table in ["order_details", "order_headers"]:
-        run_to_end(raw_stream(spark, raw_dir, table).writeStream.foreachBatch(on_batch(table)),
-                   f"{out_dir}/checkpoints/{table}")
-    return store.read_latest(spark, fact_root).select(*marts.FCT_SALES_COLUMNS)
+    for table, stream in [("order_details", line_stream), ("order_headers", order_stream)]:
+        run_to_end(stream.writeStream.foreachBatch(on_batch(table)), f"{out_dir}/checkpoints/{table}")
+
+
+def read_sales_fact(spark: SparkSession, out_dir: str) -> DataFrame:
+    return store.read_latest(spark, f"{out_dir}/fct_sales").select(*marts.FCT_SALES_COLUMNS)
+
+
+def stream_sales_fact(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The sales fact maintained from the streams of order lines and order headers."""
+    out_dir = out_dir or scratch_path(spark, "stream-fact")
+    w = RawWarehouse(spark, raw_dir)
+    maintain_sales_fact(raw_stream(spark, raw_dir, "order_details"), raw_stream(spark, raw_dir, "order_headers"),
+                        w.stg("products"), w.stg("categories"), out_dir)
+    return read_sales_fact(spark, out_dir)

@@ -39,3 +39,33 @@ def test_history_stream_in_pieces_equals_batch(spark, tmp_path):
     expected = build_history(raw, ["order_id"])
     assert history_rows(store.read_latest(spark, state)) == history_rows(expected)
     assert len(store.committed_versions(spark, state)) > 2
+
+
+def fact_rows(df):
+    cols = ["order_id", "product_id", "customer_id", "order_date", "date_of_first_order", "new_customer_bool",
+            "total_amount_od", "total_amount_p", "category_name"]
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+
+
+def test_sales_fact_stream_in_pieces_equals_batch(spark, tmp_path):
+    from larder.plans.inputs import RawWarehouse
+    from larder.streaming.line_streams import maintain_sales_fact, read_sales_fact
+
+    folder = data_dir("sf0.001")
+    w = RawWarehouse(spark, folder)
+    raws = {t: read_raw(spark, folder, t) for t in ["order_details", "order_headers"]}
+    present = {t: {r[0] for r in raws[t].select("uploaded_at").distinct().collect()} for t in raws}
+    loads = sorted(present["order_details"] | present["order_headers"])
+    landing = {t: tmp_path / f"landing-{t}" for t in raws}
+    for path in landing.values():
+        path.mkdir()
+    out = str(tmp_path / "fact")
+    cut = len(loads) * 2 // 3
+    for part in [loads[:cut], loads[cut:]]:
+        for t, raw in raws.items():
+            land_loads(spark, raw, landing[t], [x for x in part if x in present[t]])
+        streams = {t: landing_stream(spark, str(landing[t]), raws[t].schema, max_files_per_trigger=40)
+                   for t in raws}
+        maintain_sales_fact(streams["order_details"], streams["order_headers"], w.stg("products"),
+                            w.stg("categories"), out)
+    assert fact_rows(read_sales_fact(spark, out)) == fact_rows(w.fct_sales())
