@@ -236,13 +236,21 @@ def dialling_code(country: Column | str) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.lower(F.trim(c)))
 
 
-def to_e164(phone: Column | str, code: Column) -> Column:
+def to_e164(phone: Column | str, code: Column | None, as_written: bool = False) -> Column:
     """'+', the calling code and the national digits without leading zeros.
 
     The code is not repeated when the digits already start with it.  Null when
     the phone has no digit or the code is null.
+
+    ``as_written=True`` reproduces the older rule instead, for comparing
+    results: only the first run of non-digits is removed (after any leading
+    digits), leading zeros are dropped and '+' is prefixed; the country code
+    is never added and a null phone gives '+'.
     """
     p = F.col(phone) if isinstance(phone, str) else phone
+    if as_written:
+        first_run_removed = F.regexp_replace(p, r"^([0-9]*)[^0-9]+", "$1")
+        return F.concat_ws("", F.lit("+"), F.ltrim(first_run_removed, F.lit("0")))
     digits = F.regexp_replace(p, r"[^0-9]", "")
     national = F.regexp_replace(digits, r"^0+", "")
     return (

@@ -53,3 +53,14 @@ def test_line_amount_exact_half_up(spark):
 def test_line_amount_type(spark):
     df = spark.createDataFrame([(1.0, 1, 0.0)], "p double, q long, d double").select(line_amount("p", "q", "d"))
     assert df.schema[0].dataType.simpleString() == "decimal(18,2)"
+
+
+def test_e164_as_written(spark):
+    rows = [("030-0074321",), ("(5) 555-4729",), ("0049 30 1234",), (None,)]
+    got = one(spark, rows, "p string", to_e164("p", None, as_written=True))
+    assert got == ["+300074321", "+5) 555-4729", "+4930 1234", "+"]
+
+
+def test_hex_as_written_keeps_the_text(spark):
+    got = one(spark, [("0x4142",)], "h string", decode_hex_text("h", as_written=True))
+    assert bytes(got[0]) == b"0x4142"
