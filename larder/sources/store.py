@@ -81,3 +81,35 @@ def publish_version(df: DataFrame, root: str, layout_by: list[str] | None = None
     path = new_version_path(root)
     writer.parquet(path)
     return path
+
+
+def publish_partitions(df: DataFrame, root: str, part_col: str) -> str:
+    """Write ``df`` split by ``part_col`` as one new committed generation under ``root``.
+
+    A generation holds only the partitions present in ``df``; the newest
+    committed generation that holds a partition is that partition's current
+    content (see ``latest_partition_paths``).
+    """
+    path = new_version_path(root)
+    df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+    return path
+
+
+def latest_partition_paths(spark: SparkSession, root: str, part_col: str) -> dict[str, str]:
+    """Partition value -> folder of its newest committed generation."""
+    latest: dict[str, str] = {}
+    prefix = f"{part_col}="
+    for generation in committed_versions(spark, root):
+        fs, p = _fs(spark, generation)
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                latest[name[len(prefix):]] = str(status.getPath().toString())
+    return latest
+
+
+def read_latest_partitions(spark: SparkSession, root: str, part_col: str, schema) -> DataFrame | None:
+    paths = list(latest_partition_paths(spark, root, part_col).values())
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)

@@ -37,12 +37,35 @@ def stream_dedup_order_lines(spark: SparkSession, raw_dir: str, sink: str | None
     return spark.read.parquet(sink)
 
 
-def upsert_latest(state_root: str, batch: DataFrame, keys: list[str]) -> None:
-    """Fold a batch into the latest-row-per-key table and publish the result as a new version."""
+ORDER_RANGE = 1_000_000  # order ids per state range
+
+
+def order_range(width: int = ORDER_RANGE) -> F.Column:
+    """State range of a row: order ids rise with the order date, so one load touches few ranges."""
+    return F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
+
+
+def upsert_latest(state_root: str, batch: DataFrame, keys: list[str], width: int = ORDER_RANGE) -> None:
+    """Fold a batch into the latest-row-per-key state, rewriting only the order-id ranges it touches.
+
+    The touched range numbers (a handful of values) are the only thing brought
+    to the driver; each touched range is read from its newest generation,
+    merged with the batch and published in one new committed generation.
+    """
     spark = batch.sparkSession
-    previous = store.read_latest(spark, state_root)
-    rows = batch if previous is None else previous.unionByName(batch)
-    store.publish_version(latest_rows(rows, keys), state_root, layout_by=keys)
+    ranged = batch.withColumn("_range", order_range(width))
+    touched = {str(r[0]) for r in ranged.select("_range").distinct().collect()}
+    current = store.latest_partition_paths(spark, state_root, "_range")
+    paths = [current[t] for t in sorted(touched) if t in current]
+    rows = ranged
+    if paths:
+        previous = spark.read.schema(batch.schema).parquet(*paths).withColumn("_range", order_range(width))
+        rows = previous.unionByName(ranged)
+    store.publish_partitions(latest_rows(rows, keys), state_root, "_range")
+
+
+def read_state(spark: SparkSession, state_root: str, schema) -> DataFrame | None:
+    return store.read_latest_partitions(spark, state_root, "_range", schema)
 
 
 def daily_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -64,14 +87,16 @@ def stream_daily_revenue_by_country(spark: SparkSession, raw_dir: str, state_roo
     """
     state_root = state_root or scratch_path(spark, "current-lines")
     checkpoint = checkpoint or scratch_path(spark, "current-lines-checkpoint")
-    run_to_end(raw_stream(spark, raw_dir, "order_details").writeStream.foreachBatch(
+    stream = raw_stream(spark, raw_dir, "order_details")
+    run_to_end(stream.writeStream.foreachBatch(
         lambda batch, _: upsert_latest(state_root, batch, LINE_KEYS)), checkpoint)
     orders = RawWarehouse(spark, raw_dir).current("order_headers")
-    return daily_revenue(store.read_latest(spark, state_root), orders)
+    return daily_revenue(read_state(spark, state_root, stream.schema), orders)
 
 
 def refresh_fact(spark: SparkSession, fact_root: str, lines_root: str, orders_root: str,
-                 products: DataFrame, categories: DataFrame, touched_orders: DataFrame) -> None:
+                 products: DataFrame, categories: DataFrame, touched_orders: DataFrame,
+                 schemas: dict) -> None:
     """Recompute the fact rows of every customer touched by a batch and publish a new version.
 
     A customer's first-order date depends on all its lines, so all lines of a
@@ -79,8 +104,8 @@ def refresh_fact(spark: SparkSession, fact_root: str, lines_root: str, orders_ro
     Lines whose order has not landed yet sit in the null-customer group and
     are rebuilt when it is touched.
     """
-    lines = store.read_latest(spark, lines_root)
-    orders = store.read_latest(spark, orders_root)
+    lines = read_state(spark, lines_root, schemas["order_details"])
+    orders = read_state(spark, orders_root, schemas["order_headers"])
     previous = store.read_latest(spark, fact_root)
     if lines is None:
         return
@@ -118,8 +143,8 @@ def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, product
     order's batch arrives.  Both streams keep their progress in checkpoints
     under ``out_dir``, so a later call resumes with the loads that arrived since.
     """
-    spark = line_stream.sparkSession
     roots = {t: f"{out_dir}/state/{t}" for t in ["order_headers", "order_details"]}
+    schemas = {"order_details": line_stream.schema, "order_headers": order_stream.schema}
     fact_root = f"{out_dir}/fct_sales"
 
     def on_batch(table: str):
@@ -127,7 +152,7 @@ def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, product
             upsert_latest(roots[table], batch, TABLE_KEYS[table])
             touched = batch.select("order_id").distinct()
             refresh_fact(batch.sparkSession, fact_root, roots["order_details"], roots["order_headers"],
-                         products, categories, touched)
+                         products, categories, touched, schemas)
         return apply
 
     for table, stream in [("order_details", line_stream), ("order_headers", order_stream)]:

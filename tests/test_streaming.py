@@ -69,3 +69,25 @@ def test_sales_fact_stream_in_pieces_equals_batch(spark, tmp_path):
         maintain_sales_fact(streams["order_details"], streams["order_headers"], w.stg("products"),
                             w.stg("categories"), out)
     assert fact_rows(read_sales_fact(spark, out)) == fact_rows(w.fct_sales())
+
+
+def test_state_rewrites_only_touched_ranges(spark, tmp_path):
+    import datetime as dt
+
+    from larder.sources.raw import latest_rows
+    from larder.streaming.line_streams import read_state, upsert_latest
+
+    schema = "order_id long, product_id long, quantity long, uploaded_at timestamp_ntz"
+    t1, t2 = dt.datetime(1996, 1, 1, 2), dt.datetime(1996, 1, 8, 2)
+    first = spark.createDataFrame([(5, 1, 1, t1), (15, 1, 2, t1), (25, 1, 3, t1), (25, 2, 4, t1)], schema)
+    second = spark.createDataFrame([(25, 1, 30, t2), (26, 9, 1, t2), (25, 1, 30, t2)], schema)
+    root = str(tmp_path / "state")
+    upsert_latest(root, first, ["order_id", "product_id"], width=10)
+    upsert_latest(root, second, ["order_id", "product_id"], width=10)
+    generations = store.committed_versions(spark, root)
+    assert len(generations) == 2
+    newest = store.latest_partition_paths(spark, root, "_range")
+    assert sorted(k for k, v in newest.items() if v.startswith(generations[-1])) == ["2"]
+    got = sorted(tuple(r) for r in read_state(spark, root, first.schema).collect())
+    want = sorted(tuple(r) for r in latest_rows(first.unionByName(second), ["order_id", "product_id"]).collect())
+    assert got == want
