@@ -66,15 +66,19 @@ def new_version_path(root: str) -> str:
 
 
 def publish_version(df: DataFrame, root: str, layout_by: list[str] | None = None,
-                    bloom_columns: list[str] | None = None) -> str:
+                    bloom_columns: list[str] | None = None, sort_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version under ``root`` and return its path.
 
     ``layout_by`` range-partitions and sorts the rows on those columns so that
     Parquet min/max statistics let key lookups skip most files and row groups.
+    ``sort_by`` only sorts within the existing partitions (no extra shuffle),
+    for results that are already partitioned by those columns.
     """
     out = df
     if layout_by:
         out = out.repartitionByRange(*[F.col(c) for c in layout_by]).sortWithinPartitions(*layout_by)
+    elif sort_by:
+        out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("errorifexists")
     for c in bloom_columns or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")

@@ -27,7 +27,7 @@ def maintain_history(stream: DataFrame, keys: list[str], state_root: str, checkp
             history = build_history(batch, keys, id_col=id_col)
         else:
             history = merge_history(previous, batch, keys, id_col=id_col)
-        store.publish_version(history, state_root, layout_by=keys)
+        store.publish_version(history, state_root, sort_by=keys)
 
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint)
 
