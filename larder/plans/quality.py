@@ -186,13 +186,14 @@ def actual_grid_rows(cohorts: DataFrame):
 
 
 def mart_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = RawWarehouse(spark, raw_dir, reuse=True)
+    # the marts are read by many checks; the raw tables only once or twice
+    w = RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer", "dim_monthly_cohorts:True"})
     return mart_checks(w.fct_sales(), w.dim_customer(), w.dim_monthly_cohorts())
 
 
 def cohort_grid_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row when the cohort grid's size differs from countries x months, none otherwise."""
-    w = RawWarehouse(spark, raw_dir, reuse=True)
+    w = RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer", "dim_monthly_cohorts:True"})
     exp, act = expected_grid_rows(w.dim_customer(), w.fct_sales()), actual_grid_rows(w.dim_monthly_cohorts())
     return (spark.range(1)
             .select(exp.alias("expected_rows"), act.alias("actual_rows"))
@@ -317,7 +318,7 @@ def shipping_address_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def mismatch_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Affected rows and distinct entities per mismatched attribute."""
-    w = RawWarehouse(spark, raw_dir, reuse=True)
+    w = RawWarehouse(spark, raw_dir)
     ship = shipping_mismatch_rows(w).groupBy("attribute").agg(
         F.count(F.lit(1)).alias("mismatched_rows"), F.count_distinct("customer_id").alias("distinct_entities"))
     price = price_mismatch_rows(w).agg(
