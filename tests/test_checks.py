@@ -6,6 +6,7 @@ from larder.operators import checks as C
 
 
 def test_row_checks_pass_and_fail(spark):
+    # made-up rows; "b\ufffd" stands for a value whose bytes were corrupted
     df = spark.createDataFrame([(1, "a", 0.5), (2, None, 1.5), (3, "b�", None)], "id long, s string, d double")
     report = {(r.check_name, r.column_name): r.failures for r in C.count_row_checks(df, "t", [
         C.not_null("s"), C.in_range("d", 0, 1), C.encoding("s"), C.accepted_values("id", [1, 2, 3])]).collect()}

@@ -32,6 +32,7 @@ def test_dialling_codes(spark):
 
 
 def test_e164(spark):
+    # made-up phone numbers in national formats
     rows = [("030-0074321", "Germany"), ("(5) 555-4729", "Mexico"), ("0049 30 1234", "Germany"),
             (None, "Germany"), ("no digits", "France"), ("123", "Atlantis"), ("+1 825 555 0290", "USA")]
     got = one(spark, rows, "p string, c string", to_e164("p", dialling_code("c")))
@@ -56,6 +57,7 @@ def test_line_amount_type(spark):
 
 
 def test_e164_as_written(spark):
+    # made-up phone numbers
     rows = [("030-0074321",), ("(5) 555-4729",), ("0049 30 1234",), (None,)]
     got = one(spark, rows, "p string", to_e164("p", None, as_written=True))
     assert got == ["+300074321", "+5) 555-4729", "+4930 1234", "+"]
