@@ -112,8 +112,10 @@ def latest_partition_paths(spark: SparkSession, root: str, part_col: str) -> dic
     return latest
 
 
-def read_latest_partitions(spark: SparkSession, root: str, part_col: str, schema) -> DataFrame | None:
+def read_latest_partitions(spark: SparkSession, root: str, part_col: str, schema=None) -> DataFrame | None:
+    """The current content of a partitioned table: every partition from its newest generation."""
     paths = list(latest_partition_paths(spark, root, part_col).values())
     if not paths:
         return None
-    return spark.read.schema(schema).parquet(*paths)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from larder.operators.history import build_history
 from larder.sources import store
 from larder.sources.raw import read_raw
-from larder.streaming.history_stream import maintain_history
+from larder.streaming.history_stream import maintain_history, read_ranged_history
 from larder.streaming.streams import landing_stream
 from tests.conftest import data_dir
 
@@ -31,13 +31,13 @@ def test_history_stream_in_pieces_equals_batch(spark, tmp_path):
     half = len(loads) // 2
     land_loads(spark, raw, landing, loads[:half])
     stream = landing_stream(spark, str(landing), raw.schema, max_files_per_trigger=25)
-    maintain_history(stream, ["order_id"], state, ckpt)
+    maintain_history(stream, ["order_id"], state, ckpt, range_width=400)
     # the stream stops; more loads land, plus a repeat of an early load; it resumes from its checkpoint
     land_loads(spark, raw, landing, loads[half:] + loads[:1])
     stream = landing_stream(spark, str(landing), raw.schema, max_files_per_trigger=25)
-    maintain_history(stream, ["order_id"], state, ckpt)
+    maintain_history(stream, ["order_id"], state, ckpt, range_width=400)
     expected = build_history(raw, ["order_id"])
-    assert history_rows(store.read_latest(spark, state)) == history_rows(expected)
+    assert history_rows(read_ranged_history(spark, state)) == history_rows(expected)
     assert len(store.committed_versions(spark, state)) > 2
 
 
