@@ -40,8 +40,13 @@ def expression(name: str, col: str, predicate: Column) -> RowCheck:
     return RowCheck(name, col, ~predicate)
 
 
+def has_encoding_error(col: str):
+    """True when a value holds U+FFFD, or bytes that are not valid UTF-8 (shown as U+FFFD)."""
+    return F.make_valid_utf8(F.col(col)).contains(REPLACEMENT_CHARACTER)
+
+
 def encoding(col: str) -> RowCheck:
-    return RowCheck("encoding", col, F.col(col).contains(REPLACEMENT_CHARACTER))
+    return RowCheck("encoding", col, has_encoding_error(col))
 
 
 def count_row_checks(df: DataFrame, table_name: str, checks: list[RowCheck]) -> DataFrame:

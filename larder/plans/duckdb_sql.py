@@ -621,3 +621,70 @@ LEFT JOIN pv ON pv.product_id = l.product_id AND pv.uploaded_at <= o.order_date
   AND (pv.valid_to IS NULL OR o.order_date < pv.valid_to)
 LEFT JOIN c_products cp ON cp.product_id = l.product_id
 """
+
+
+def _count(table: str, check: str, column: str, source: str, where: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name, "
+            f"count(*) AS failures FROM {source} WHERE {where}")
+
+
+def _source_checks() -> list[str]:
+    parts = []
+    for t, cols in _REQUIRED.items():
+        parts += [_count(t, "not_null", c, _CUR[t], f"{c} IS NULL") for c in cols]
+    for c, lo, hi in [("birth_date", "1920-01-01", "1982-01-01"), ("hire_date", "1938-01-01", "2000-01-01")]:
+        parts.append(_count("employees", "range", c, "c_employees",
+                            f"NOT CAST({c} AS DATE) BETWEEN DATE '{lo}' AND DATE '{hi}'"))
+    for c in ["order_date", "required_date", "shipped_date"]:
+        parts.append(_count("order_headers", "range", c, "c_orders",
+                            f"NOT CAST({c} AS DATE) BETWEEN DATE '1990-01-01' AND DATE '1999-12-31'"))
+    parts.append(_count("order_details", "range", "discount", "c_lines", "NOT discount BETWEEN 0 AND 1"))
+    parts.append(_count("products", "accepted_values", "discontinued", "c_products", "discontinued NOT IN (0, 1)"))
+    parts.append(_count("order_headers", "expression", "required_date", "c_orders", "NOT required_date >= order_date"))
+    parts.append(_count("order_headers", "expression", "shipped_date", "c_orders", "NOT shipped_date >= order_date"))
+    for t, cols in _ENCODED.items():
+        parts += [_count(t, "encoding", c, _CUR[t], f"contains({c}, '�')") for c in cols]
+    for t, keys in _KEYS.items():
+        single = "," not in keys
+        name = "unique" if single else "unique_combination"
+        not_null = f"WHERE {keys} IS NOT NULL " if single else ""
+        parts.append(f"SELECT '{t}', '{name}', '{keys}', count(*) FROM (SELECT {keys} FROM {_CUR[t]} {not_null}"
+                     f"GROUP BY {keys} HAVING count(*) > 1)")
+    for t, c, p, pc in _RELS:
+        parts.append(_count(t, "relationships", c, _CUR[t],
+                            f"{c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"))
+    parts.append(_count("order_details", "property_matches", "unit_price",
+                        "c_lines l JOIN c_products p ON l.product_id = p.product_id", "l.unit_price <> p.unit_price"))
+    for s, c in _PAIRS:
+        parts.append(_count("order_headers", "property_matches", s,
+                            "c_orders o JOIN c_customers k ON o.customer_id = k.customer_id", f"o.{s} <> k.{c}"))
+    return parts
+
+
+SOURCE_QUALITY_REPORT = PRELUDE + "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + \
+    " UNION ALL ".join(_source_checks()) + ")"
+
+MART_QUALITY_REPORT = PRELUDE + """
+, checks AS (
+""" + " UNION ALL ".join(
+    [_count("dim_monthly_cohorts", "not_null", c, "cohorts", f"{c} IS NULL")
+     for c in ["cohort_month", "cohort_country", "customer_count", "total_cohort_amount_od", "total_cohort_amount_p"]]
+    + [_count("dim_monthly_cohorts", "count_matches_array", "customer_count", "cohorts",
+              "customer_count <> coalesce(len(customer_ids), 0)")]
+    + ["SELECT 'dim_monthly_cohorts', 'unique_combination', 'cohort_month, cohort_country', count(*) FROM "
+       "(SELECT 1 FROM cohorts GROUP BY cohort_month, cohort_country HAVING count(*) > 1)",
+       "SELECT 'dim_monthly_cohorts', 'sum_matches_rows', 'customer_count', CASE WHEN "
+       "(SELECT coalesce(sum(customer_count), 0) FROM cohorts) <> "
+       "(SELECT count(*) FROM dim_customer WHERE date_of_first_order IS NOT NULL) THEN 1 ELSE 0 END",
+       "SELECT 'dim_monthly_cohorts', 'row_count', 'cohort_country', CASE WHEN "
+       "(SELECT count(DISTINCT country) FROM dim_customer) * (SELECT count(*) FROM months) <> "
+       "(SELECT count(*) FROM cohorts WHERE cohort_country IS NOT NULL) THEN 1 ELSE 0 END"]
+    + [f"SELECT 'dim_monthly_cohorts', 'aggregates_match', 'total_cohort_amount_{x}', CASE WHEN "
+       f"(SELECT coalesce(sum(total_cohort_amount_{x}), 0) FROM cohorts) <> "
+       f"(SELECT coalesce(sum(total_amount_{x}), 0) FROM fct) THEN 1 ELSE 0 END" for x in ["od", "p"]]
+    + [q for x, price in [("od", "unit_price_orderdetails"), ("p", "unit_price_products")] for q in [
+        _count("fct_sales", "positive", f"total_amount_{x}", "fct", f"total_amount_{x} <= 0"),
+        _count("fct_sales", "recomputed", f"total_amount_{x}", "fct", f"total_amount_{x} <> {_amount(price)}")]]
+) + """)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
+"""

@@ -334,7 +334,7 @@ def encoding_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
     frames = []
     for table, cols in ENCODED_COLUMNS.items():
         entries = F.array(*[
-            F.when(F.col(c).contains(C.REPLACEMENT_CHARACTER),
+            F.when(C.has_encoding_error(c),
                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
             for c in cols
         ])

@@ -24,6 +24,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``partition_bytes`` of the input.
+
+    For 100 TB of raw input that is about 400,000 partitions; adaptive
+    execution then merges the small ones after each shuffle.  Set the result as
+    ``spark.sql.shuffle.partitions`` (or as
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``).
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -26,3 +26,15 @@ def test_duplicates_orphans_and_mismatches(spark):
 def test_status(spark):
     df = spark.createDataFrame([("t", "c", "x", 0), ("t", "c", "y", 2)], "table_name string, check_name string, column_name string, failures long")
     assert [r.status for r in C.with_status(df).orderBy("column_name").collect()] == ["pass", "fail"]
+
+
+def test_encoding_catches_invalid_bytes(spark):
+    # made-up value: the bytes 'a', 0xFF, 'b' are not valid UTF-8
+    df = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("s"))
+    assert df.where(C.has_encoding_error("s")).count() == 1
+
+
+def test_shuffle_partitions_for():
+    from larder.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600

@@ -33,6 +33,8 @@ CASES = {
     "late_arriving_orders": (history_reports.late_arriving_orders, duckdb_sql.LATE_ARRIVING_ORDERS),
     "order_price_vs_catalogue_at_order": (history_reports.order_price_vs_catalogue_at_order,
                                           duckdb_sql.ORDER_PRICE_VS_CATALOGUE_AT_ORDER),
+    "source_quality_report": (quality.source_quality_report, duckdb_sql.SOURCE_QUALITY_REPORT),
+    "mart_quality_report": (quality.mart_quality_report, duckdb_sql.MART_QUALITY_REPORT),
     "null_required_columns": (quality.null_required_columns, duckdb_sql.NULL_REQUIRED_COLUMNS),
     "duplicate_keys": (quality.duplicate_keys, duckdb_sql.DUPLICATE_KEYS),
     "orphan_references": (quality.orphan_references, duckdb_sql.ORPHAN_REFERENCES),
