@@ -255,12 +255,12 @@ CUSTOMER_CHANGE_LOG = "WITH v AS (SELECT *, " + ", ".join(
     f"{a} AS new_value FROM v WHERE n > 1 AND {a} IS DISTINCT FROM old_{a}" for a in _ATTRS)
 
 LATE_ARRIVING_ORDERS = """
-SELECT order_id, order_date, uploaded_at AS first_loaded_at,
-       CAST(date_diff('day', CAST(order_date AS DATE), CAST(uploaded_at AS DATE)) AS INTEGER) AS days_late
-FROM order_headers
-WHERE order_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY uploaded_at) = 1
-  AND date_diff('day', CAST(order_date AS DATE), CAST(uploaded_at AS DATE)) > 14
+SELECT order_id, order_date, first_loaded_at, days_late FROM (
+  SELECT order_id, order_date, uploaded_at AS first_loaded_at,
+         CAST(date_diff('day', CAST(order_date AS DATE), CAST(uploaded_at AS DATE)) AS INTEGER) AS days_late
+  FROM order_headers
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY uploaded_at) = 1)
+WHERE order_date IS NOT NULL AND days_late > 14
 """
 
 _KEY_TEXT = {
