@@ -36,3 +36,10 @@ def month_spine(df: DataFrame, ts_col: str, include_last: bool = True) -> DataFr
 def months_between_starts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from one month start to another."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def last_complete_month(df: DataFrame, ts_col: str = "order_date") -> Column:
+    """First day of the last calendar month fully covered by ``ts_col`` (a scalar subquery)."""
+    latest = df.select(F.max(F.col(ts_col).cast("date")).alias("_d"))
+    return latest.select(F.when(F.last_day("_d") == F.col("_d"), F.trunc("_d", "month"))
+                         .otherwise(F.add_months(F.trunc("_d", "month"), -1))).scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions import ntz_literal
 from larder.functions.money import TOTAL_TYPE, total
 from larder.functions.phones import dialling_code, to_e164
-from larder.operators.calendar import month_spine, month_start, months_between_starts
+from larder.operators.calendar import last_complete_month, month_spine, month_start, months_between_starts
 from larder.operators.checks import union_all
 from larder.operators.ranking import global_row_number, top_n, top_n_per_group
 from larder.plans import marts
@@ -325,3 +325,44 @@ def column_value_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
     """The first n current orders by order id."""
     return top_n(_w(spark, raw_dir).current("order_headers").drop(LOAD_COLUMN), [F.col("order_id").asc()], n)
+
+
+COVER_MONTHS = 3
+
+
+def stock_cover_by_product(spark: SparkSession, raw_dir: str, months: int = COVER_MONTHS) -> DataFrame:
+    """How many months each current product's stock lasts at its recent rate of sale.
+
+    The rate is the units sold per month over the last ``months`` complete
+    months (months without sales count as zero); a product that did not sell
+    in that window has no cover figure.
+    """
+    w = _w(spark, raw_dir)
+    fct = w.fct_sales()
+    last = last_complete_month(fct)
+    recent = fct.where(F.col("order_date").isNotNull()).withColumn("_m", month_start("order_date")).where(
+        (F.col("_m") <= last) & (F.col("_m") > F.add_months(last, -months)))
+    rate = recent.groupBy("product_id").agg(
+        (F.coalesce(F.sum("quantity"), F.lit(0)).cast("double") / F.lit(float(months))).alias("avg_monthly_units"))
+    products = w.stg("products")
+    out = products.join(rate, "product_id", "left").withColumn(
+        "avg_monthly_units", F.coalesce("avg_monthly_units", F.lit(0.0)))
+    return out.select(
+        "product_id", F.col("product_name_local").alias("product_name"), "units_in_stock", "units_on_order",
+        "avg_monthly_units",
+        F.when(F.col("avg_monthly_units") > 0, F.col("units_in_stock") / F.col("avg_monthly_units"))
+        .alias("months_of_cover"),
+        F.col("reorder_necessary_bool").alias("needs_reorder"))
+
+
+def order_fulfilment_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order month: orders, share shipped, share delivered late, mean processing days, freight."""
+    orders = _w(spark, raw_dir).stg("order_headers").where(F.col("order_date").isNotNull())
+    return orders.groupBy(month_start("order_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.count_if(F.col("shipped_bool")) / F.count(F.lit(1))).alias("shipped_share"),
+        F.try_divide(F.count_if(F.col("delayed_bool")).cast("double"),
+                     F.count("delayed_bool").cast("double")).alias("late_share"),
+        F.avg("processing_time").alias("mean_processing_days"),
+        F.sum("freight").alias("freight_total"),
+    )

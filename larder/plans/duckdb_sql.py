@@ -688,3 +688,28 @@ MART_QUALITY_REPORT = PRELUDE + """
 ) + """)
 SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
 """
+
+STOCK_COVER_BY_PRODUCT = PRELUDE + """
+, bound AS (SELECT CASE WHEN last_day(d) = d THEN CAST(date_trunc('month', d) AS DATE)
+                        ELSE CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS DATE) END AS last_month
+            FROM (SELECT max(CAST(order_date AS DATE)) AS d FROM fct)),
+rate AS (SELECT product_id, coalesce(sum(quantity), 0) / 3.0 AS avg_monthly_units FROM fct, bound
+         WHERE order_date IS NOT NULL
+           AND CAST(date_trunc('month', order_date) AS DATE) <= last_month
+           AND CAST(date_trunc('month', order_date) AS DATE) > last_month - INTERVAL 3 MONTH
+         GROUP BY product_id)
+SELECT p.product_id, p.product_name, p.units_in_stock, p.units_on_order,
+       coalesce(r.avg_monthly_units, 0.0) AS avg_monthly_units,
+       CASE WHEN r.avg_monthly_units > 0 THEN p.units_in_stock / r.avg_monthly_units END AS months_of_cover,
+       p.units_in_stock < p.reorder_level AS needs_reorder
+FROM c_products p LEFT JOIN rate r ON p.product_id = r.product_id
+"""
+
+ORDER_FULFILMENT_BY_MONTH = PRELUDE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, count(*) AS orders,
+       (count(*) FILTER (WHERE shipped_bool))::DOUBLE / count(*) AS shipped_share,
+       CASE WHEN count(delayed_bool) > 0 THEN (count(*) FILTER (WHERE delayed_bool))::DOUBLE / count(delayed_bool) END
+         AS late_share,
+       avg(processing_time) AS mean_processing_days, sum(freight) AS freight_total
+FROM stg_orders WHERE order_date IS NOT NULL GROUP BY 1
+"""

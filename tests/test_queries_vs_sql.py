@@ -73,6 +73,8 @@ CASES = {
     "price_source_gap_by_product": (analytics.price_source_gap_by_product, duckdb_sql.PRICE_SOURCE_GAP_BY_PRODUCT),
     "column_value_counts": (analytics.column_value_counts, duckdb_sql.COLUMN_VALUE_COUNTS),
     "table_preview": (analytics.table_preview, duckdb_sql.TABLE_PREVIEW),
+    "stock_cover_by_product": (analytics.stock_cover_by_product, duckdb_sql.STOCK_COVER_BY_PRODUCT),
+    "order_fulfilment_by_month": (analytics.order_fulfilment_by_month, duckdb_sql.ORDER_FULFILMENT_BY_MONTH),
     "stream_order_history": (history_stream.stream_order_history, duckdb_sql.STREAM_ORDER_HISTORY),
     "stream_sales_fact": (line_streams.stream_sales_fact, duckdb_sql.STREAM_SALES_FACT),
     "stream_daily_revenue_by_country": (line_streams.stream_daily_revenue_by_country,
