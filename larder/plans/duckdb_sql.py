@@ -713,3 +713,25 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, count(*) AS
        avg(processing_time) AS mean_processing_days, sum(freight) AS freight_total
 FROM stg_orders WHERE order_date IS NOT NULL GROUP BY 1
 """
+
+EMPLOYEE_REPORTING_CHAIN = PRELUDE + """
+, edges AS (
+  SELECT e.employee_id, m.employee_id AS manager_id
+  FROM c_employees e LEFT JOIN c_employees m ON e.reports_to = CAST(m.employee_id AS VARCHAR)
+),
+walk AS (
+  WITH RECURSIVE w(employee_id, path, nxt, cycle) AS (
+    SELECT employee_id, [employee_id], manager_id, false FROM edges
+    UNION ALL
+    SELECT w.employee_id,
+           CASE WHEN list_contains(w.path, w.nxt) THEN w.path ELSE list_append(w.path, w.nxt) END,
+           CASE WHEN list_contains(w.path, w.nxt) THEN NULL ELSE e.manager_id END,
+           list_contains(w.path, w.nxt)
+    FROM w JOIN edges e ON e.employee_id = w.nxt
+    WHERE w.nxt IS NOT NULL
+  )
+  SELECT * FROM w WHERE nxt IS NULL
+)
+SELECT w.employee_id, d.manager_id, CAST(len(w.path) - 1 AS INTEGER) AS depth, w.path[-1] AS top_id, w.path, w.cycle
+FROM walk w JOIN edges d ON d.employee_id = w.employee_id
+"""

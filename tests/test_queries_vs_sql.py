@@ -33,6 +33,7 @@ CASES = {
     "late_arriving_orders": (history_reports.late_arriving_orders, duckdb_sql.LATE_ARRIVING_ORDERS),
     "order_price_vs_catalogue_at_order": (history_reports.order_price_vs_catalogue_at_order,
                                           duckdb_sql.ORDER_PRICE_VS_CATALOGUE_AT_ORDER),
+    "employee_reporting_chain": (history_reports.employee_reporting_chain, duckdb_sql.EMPLOYEE_REPORTING_CHAIN),
     "source_quality_report": (quality.source_quality_report, duckdb_sql.SOURCE_QUALITY_REPORT),
     "mart_quality_report": (quality.mart_quality_report, duckdb_sql.MART_QUALITY_REPORT),
     "null_required_columns": (quality.null_required_columns, duckdb_sql.NULL_REQUIRED_COLUMNS),
