@@ -110,28 +110,39 @@ def source_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return source_checks(RawWarehouse(spark, raw_dir, reuse=True))
 
 
+# Copied attributes checked against the parent: (child table, child column,
+# parent table, parent column), joined on the relationship to that parent.
+PROPERTY_PAIRS = [("order_details", "unit_price", "products", "unit_price")] + [
+    ("order_headers", ocol, "customers", ccol) for ocol, ccol in SHIPPING_PAIRS]
+
+
+def table_checks(w: RawWarehouse, table: str) -> DataFrame:
+    """Every per-row rule of one table in a single pass, parents joined once each.
+
+    Each parent's current rows are unique per key, so the left joins keep one
+    row per child row; a missing parent makes its comparisons null, and a
+    null comparison passes.
+    """
+    df = w.current(table)
+    rules = row_checks(table)
+    for i, (child, ccol, parent, pcol) in enumerate(r for r in RELATIONSHIPS if r[0] == table):
+        key = F.col(pcol).cast("string") if child == "employees" else F.col(pcol)
+        copied = [(oc, pc) for t, oc, pt, pc in PROPERTY_PAIRS if t == table and pt == parent]
+        parent_rows = w.current(parent).select(key.alias(f"_k{i}"), *[F.col(pc).alias(f"_p{i}_{pc}") for _, pc in copied])
+        df = df.join(parent_rows, F.col(ccol) == F.col(f"_k{i}"), "left")
+        rules.append(C.RowCheck("relationships", ccol, F.col(ccol).isNotNull() & F.col(f"_k{i}").isNull()))
+        rules += [C.RowCheck("property_matches", oc, F.col(oc) != F.col(f"_p{i}_{pc}")) for oc, pc in copied]
+    return C.count_row_checks(df, table, rules)
+
+
 def source_checks(w: RawWarehouse) -> DataFrame:
     """All declared source checks over the current rows that ``w`` provides."""
-    frames = []
-    for table in RAW_TABLES:
-        frames.append(C.count_row_checks(w.current(table), table, row_checks(table)))
+    frames = [table_checks(w, table) for table in RAW_TABLES]
     for table in RAW_TABLES:
         keys = TABLE_KEYS[table]
         name = "unique" if len(keys) == 1 else "unique_combination"
         dupes = C.duplicate_groups(w.current(table), keys, skip_nulls=True)
         frames.append(C.single_count(dupes, table, name, ", ".join(keys)))
-    for child, ccol, parent, pcol in RELATIONSHIPS:
-        pc = F.col(pcol).cast("string") if child == "employees" else F.col(pcol)
-        found = C.orphans(w.current(child), F.col(ccol), w.current(parent), pc)
-        frames.append(C.single_count(found, child, "relationships", ccol))
-    lines = w.current("order_details")
-    price = C.property_mismatches(lines, "product_id", "unit_price", w.current("products"),
-                                  "product_id", "unit_price")
-    frames.append(C.single_count(price, "order_details", "property_matches", "unit_price"))
-    orders, customers = w.current("order_headers"), w.current("customers")
-    for ocol, ccol in SHIPPING_PAIRS:
-        found = C.property_mismatches(orders, "customer_id", ocol, customers, "customer_id", ccol)
-        frames.append(C.single_count(found, "order_headers", "property_matches", ocol))
     return C.with_status(C.union_all(frames))
 
 
