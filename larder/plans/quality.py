@@ -158,22 +158,26 @@ def mart_checks(fct: DataFrame, dim: DataFrame, cohorts: DataFrame) -> DataFrame
         C.duplicate_groups(cohorts, ["cohort_month", "cohort_country"], skip_nulls=False),
         "dim_monthly_cohorts", "unique_combination", "cohort_month, cohort_country"))
 
-    def whole_table(check_name: str, column_name: str, differs) -> DataFrame:
-        return fct.sparkSession.range(1).select(
-            F.lit("dim_monthly_cohorts").alias("table_name"), F.lit(check_name).alias("check_name"),
-            F.lit(column_name).alias("column_name"),
-            F.when(differs, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("failures"))
-
-    members = cohorts.select(F.coalesce(F.sum("customer_count"), F.lit(0))).scalar()
-    acquired = dim.where(F.col("date_of_first_order").isNotNull()).select(F.count(F.lit(1))).scalar()
-    frames.append(whole_table("sum_matches_rows", "customer_count", members != acquired))
-    frames.append(whole_table("row_count", "cohort_country",
-                              expected_grid_rows(dim, fct) != actual_grid_rows(cohorts)))
-    for suffix in ["od", "p"]:
-        cohort_total = cohorts.select(F.coalesce(F.sum(f"total_cohort_amount_{suffix}"), F.lit(0))).scalar()
-        fact_total = fct.select(F.coalesce(F.sum(f"total_amount_{suffix}"), F.lit(0))).scalar()
-        frames.append(whole_table("aggregates_match", f"total_cohort_amount_{suffix}",
-                                  cohort_total != fact_total))
+    # One aggregate per mart gives every whole-table figure (three small rows).
+    f = fct.agg(F.coalesce(F.sum("total_amount_od"), F.lit(0)).alias("od"),
+                F.coalesce(F.sum("total_amount_p"), F.lit(0)).alias("p"),
+                F.min(month_start("order_date")).alias("lo"), F.max(month_start("order_date")).alias("hi")).first()
+    d = dim.agg(F.count_distinct("country").alias("countries"),
+                F.count_if(F.col("date_of_first_order").isNotNull()).alias("acquired")).first()
+    c = cohorts.agg(F.coalesce(F.sum("customer_count"), F.lit(0)).alias("members"),
+                    F.coalesce(F.sum("total_cohort_amount_od"), F.lit(0)).alias("od"),
+                    F.coalesce(F.sum("total_cohort_amount_p"), F.lit(0)).alias("p"),
+                    F.count_if(F.col("cohort_country").isNotNull()).alias("rows")).first()
+    months = 0 if f["lo"] is None else (f["hi"].year - f["lo"].year) * 12 + f["hi"].month - f["lo"].month + 1
+    whole = [
+        ("sum_matches_rows", "customer_count", c["members"] != d["acquired"]),
+        ("row_count", "cohort_country", d["countries"] * months != c["rows"]),
+        ("aggregates_match", "total_cohort_amount_od", c["od"] != f["od"]),
+        ("aggregates_match", "total_cohort_amount_p", c["p"] != f["p"]),
+    ]
+    frames.append(fct.sparkSession.createDataFrame(
+        [("dim_monthly_cohorts", name, col, int(differs)) for name, col, differs in whole],
+        "table_name string, check_name string, column_name string, failures bigint"))
     fact_checks = []
     for suffix, price in [("od", "unit_price_orderdetails"), ("p", "unit_price_products")]:
         amount = F.col(f"total_amount_{suffix}")
