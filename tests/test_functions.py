@@ -1,8 +1,5 @@
-import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from larder.functions.binary import decode_hex_text
 from larder.functions.money import line_amount
 from larder.functions.phones import dialling_code, to_e164

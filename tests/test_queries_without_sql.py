@@ -1,15 +1,13 @@
 """Queries whose result SQL cannot state: checked by brute force, accuracy bounds or held-out error."""
 
 import bisect
-import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 
 from larder.plans import analytics, history_reports, models
 from larder.plans.inputs import RawWarehouse
 from tests.conftest import data_dir
-from tests.warehouse_fixture import LOAD, ROWS, write_raw
+from tests.warehouse_fixture import ROWS, write_raw
 
 
 def chains_by_hand(rows):
