@@ -31,3 +31,11 @@ def test_scan_prunes_columns(spark):
     df = analytics.orders_without_lines(spark, data_dir("sf0.01"))
     plan = plan_text(df)
     assert "ship_address" not in plan
+
+
+def test_fact_reads_only_needed_columns(spark):
+    plan = plan_text(core_jobs.fct_sales(spark, data_dir("sf0.01")))
+    schemas = [line[line.index("ReadSchema"):] for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas
+    for unused in ["ship_address", "ship_city", "ship_postal_code", "freight", "quantity_per_unit", "picture"]:
+        assert not any(unused in s for s in schemas), unused
