@@ -69,3 +69,12 @@ def test_staging_flags_and_picture(warehouse):
     customers = {r.customer_id: r for r in warehouse.stg("customers").collect()}
     assert customers["A"].phone_e164 == "+49300074321"
     assert customers["C"].phone_e164 == "+33300074321"
+
+
+def test_month_spine_with_and_without_last_month(warehouse):
+    from larder.operators.calendar import month_spine
+
+    full = sorted(r.month_start for r in month_spine(warehouse.fct_sales(), "order_date").collect())
+    assert full == [dt.date(1997, 1, 1), dt.date(1997, 2, 1), dt.date(1997, 3, 1)]
+    short = sorted(r.month_start for r in month_spine(warehouse.fct_sales(), "order_date", include_last=False).collect())
+    assert short == full[:-1]
