@@ -24,7 +24,6 @@ def spark():
     # Tests run in local mode; give them a checkpoint folder only if none is configured.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="larder-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
