@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 from larder.llm.word_hashes import string_parts
 
-SLICE_BYTES = 8 << 20  # texts encoded together; one longer text is a slice of its own
+SLICE_BYTES = 16 << 20  # texts encoded together; one longer text is a slice of its own
 REMEMBERED_PIECES = 250_000  # up to twice as many stay in memory: about 90 MB in each Python worker
 
 # Texts where a blank stands before another white-space character or the end: there
@@ -34,21 +36,37 @@ def tokenizer_path(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level BPE writes for each byte: printable ones stay, others follow from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(256 + n) for n, byte in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+_MARKS = string.punctuation
+
+
 class TokenIds:
     """Encodes texts with one byte-level BPE file that adds no blank before a text."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._model = self._tokenizer.model
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._seen: dict[str, list[int]] = {}
-        self._seen_before: dict[str, list[int]] = {}
-        self._marks = {mark: self._whole(mark) for mark in ".,\n"}
+        self._seen: dict[str, bytes] = {}
+        self._seen_before: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _word(self, word: str) -> bytes:
+        """Ids of letters, or of a blank and letters: one unit of the model, so it needs no splitting."""
+        letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         """Ids of a text without inner blanks; pieces met again are remembered longer."""
         found = self._seen.get(piece)
         if found is not None:
@@ -57,12 +75,14 @@ class TokenIds:
         if found is None:
             head, line_break, tail = piece.partition("\n")
             if line_break and head.strip() and tail and not head[-1].isspace() and not tail[0].isspace():
-                return self._piece(head) + self._marks["\n"] + self._piece(tail)
-            # Letters never merge with a stop or comma after them.
-            if piece[-1:] in (".", ",") and piece[:-1].strip(" ").isalpha():
-                found = self._piece(piece[:-1]) + self._marks[piece[-1]]
-            else:
+                return self._piece(head) + self._piece("\n") + self._piece(tail)
+            word = piece.rstrip(_MARKS)
+            if not word.removeprefix(" ").isalpha():
                 found = self._whole(piece)
+            elif word == piece:
+                found = self._word(piece)
+            else:  # letters never merge with the marks after them
+                found = self._piece(word) + self._piece(piece[len(word):])
         if len(self._seen) >= REMEMBERED_PIECES:
             self._seen_before, self._seen = self._seen, {}
         if len(piece) < 100:
@@ -90,15 +110,17 @@ class TokenIds:
         starts = np.asarray(pieces.offsets).astype(np.int64)
         starts -= starts[0]
         coded = pieces.flatten().dictionary_encode()
-        known = [self._piece(" " + piece) for piece in coded.dictionary.to_pylist()]
+        seen = self._seen
+        distinct = pc.binary_join_element_wise("", coded.dictionary, " ").to_pylist()
+        known = [seen.get(piece) or self._piece(piece) for piece in distinct]
         index = np.asarray(coded.indices).astype(np.int64)
         # The first piece of a text has no blank before it; uneven texts are encoded whole.
         firsts = pc.if_else(uneven, texts, pc.list_element(pieces, 0)).to_pylist()
         index[starts[:-1]] = np.arange(len(known), len(known) + len(firsts))
-        known += [(self._piece if len(first) < 100 else self._whole)(first) if first else [] for first in firsts]
+        known += [(self._piece if len(first) < 100 else self._whole)(first) if first else b"" for first in firsts]
 
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter((i for ids in known for i in ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        flat = np.frombuffer(b"".join(known), np.uint32)
         begins = np.cumsum(lengths) - lengths
         counts = lengths[index]
         ends = np.cumsum(counts)
