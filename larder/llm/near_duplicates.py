@@ -5,13 +5,14 @@ hash range is cut into bins, each bin keeps its smallest hash, and an empty bin
 copies a bin that its own random order picks (optimal densification).  Documents
 that agree in a whole band of the signature share a bucket.  A bucket proposes
 links from its members to one hub only, so a bucket of n documents costs n - 1
-comparisons; members that stay apart from their hub are compared with the
-bucket's other components afterwards.  Links are confirmed on full shingle sets.
+comparisons; buckets whose members are still apart get further hubs, drawn at
+random in every bucket, until a draw links nothing more.  Links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from larder.llm.word_hashes import mix, shingle_hashes, word_hashes
 from larder.session import scratch_path
 
 BANDS, ROWS = 32, 6  # finds 99.99 % of pairs at a similarity of 0.8
+FURTHER_HUBS = 4  # of each bucket whose members are still apart after the first hub
 
 
 def _sorted_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -130,26 +132,34 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: i
     # First each text against the hub it shares most buckets with, then what is still apart.
     nearest = star.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     links = stored(confirmed_links(nearest, texts, shingle_words, percent), "confirmed")
+    links = stored(links, "confirmed")
     tested = nearest
-    for candidates in ("stars", "buckets"):
+    for attempt in itertools.count():
         named = connected_components(links)
         labels = stored(involved.join(named.withColumnRenamed("node", "id"), "id", "left").select(
             "id", F.coalesce("component", "id").alias("component")), "labels")
-        if candidates == "stars":
+        if not attempt:
             pairs = star.select("a", "b")
         else:
             labelled = members.join(labels, "id").select("bucket", "id", "component")
             split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
             labelled = stored(labelled.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
-            other = labelled.toDF("bucket", "b", "other")
-            pairs = labelled.join(other, "bucket").where("component <> other and id > b").select(F.col("id").alias("a"), "b").distinct()
+            draws = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(FURTHER_HUBS * attempt + n)), "id", "component"))
+                     for n in range(FURTHER_HUBS)]
+            others = labelled.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("hubs")).select(
+                "bucket", F.explode("hubs").alias("hub")).select("bucket", F.col("hub.id").alias("b"), F.col("hub.component").alias("other"))
+            pairs = labelled.join(others, "bucket").where("component <> other").select(
+                F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         apart = (
             pairs.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").where("x <> y").select("a", "b")
             .join(tested, ["a", "b"], "left_anti")
         )
         apart = stored(apart, "apart")
         tested = tested.union(apart)
-        links = links.union(stored(confirmed_links(apart, texts, shingle_words, percent), "confirmed"))
+        found = stored(confirmed_links(apart, texts, shingle_words, percent), "confirmed")
+        links = links.union(found)
+        if attempt and found.isEmpty():
+            break
 
     named = stored(connected_components(links), "components")
     groups = classes.join(named.withColumnRenamed("node", "id"), "id", "left").select(
