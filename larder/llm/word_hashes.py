@@ -55,7 +55,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of data[start:end] for each span; spans are in order and don't overlap."""
     out = np.empty(len(starts), np.uint64)
     first = 0
@@ -83,11 +83,11 @@ def string_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8), offsets.astype(np.int64)
 
 
-def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, hashes, bounds) for successive slices of a string column.
+def word_spans(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, starts, ends, bounds) for successive slices of a string column.
 
-    ``hashes[bounds[i]:bounds[i + 1]]`` are the hashes of the words of row
-    ``first row + i``, in order.  Null and empty texts have no words.
+    Word k of a slice is ``bytes[starts[k]:ends[k]]``; the words of row
+    ``first row + i`` are those from ``bounds[i]`` to ``bounds[i + 1]``.
     """
     if not len(column):
         return
@@ -107,10 +107,20 @@ def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         closes = inside[:-1] & ~inside[1:]
         closes[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        yield row, _hash_spans(part, starts, ends), np.searchsorted(starts, texts)
+        yield row, part, starts, ends, np.searchsorted(starts, texts)
         row = end
 
 
+def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, hashes, bounds) for successive slices of a string column.
+
+    ``hashes[bounds[i]:bounds[i + 1]]`` are the hashes of the words of row
+    ``first row + i``, in order.  Null and empty texts have no words.
+    """
+    for row, part, starts, ends, bounds in word_spans(column):
+        yield row, hash_spans(part, starts, ends), bounds
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words; fewer words make one run of them all."""
     if not len(words):
