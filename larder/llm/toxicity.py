@@ -58,12 +58,14 @@ class ToxicityNetwork:
             shapes |= {f"{side}_in": (4, 3 * STATES), f"{side}_state": (STATES, 3 * STATES), f"{side}_bias": (3 * STATES,)}
         self.weights = {k: random.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
 
-    def inputs(self, codes: np.ndarray, bounds: np.ndarray, row: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, codes: np.ndarray, bounds: np.ndarray, row: np.ndarray, first: np.ndarray,
+               odds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Features and presence of the words of each window."""
         at = bounds[row] + first + np.arange(WINDOW)[:, None]
         there = at < bounds[row + 1]
         place = codes[np.where(there, at, 0)] if len(codes) else np.zeros((*at.shape, 3), np.int32)
-        x = np.stack([self.odds[place[..., k], k] for k in range(3)] + [np.ones(at.shape, np.float32)], axis=2)
+        odds = self.odds if odds is None else odds
+        x = np.stack([odds[place[..., k], k] for k in range(3)] + [np.ones(at.shape, np.float32)], axis=2)
         return x * there[..., None], there.astype(np.float32)
 
     def _read(self, x: np.ndarray, side: str) -> tuple[np.ndarray, list]:
@@ -137,29 +139,38 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> ToxicityNetwo
             once = np.unique(np.stack([row, codes[:, k]]), axis=1)
             np.add.at(seen[:, :, k], (toxic[start + once[0]], once[1]), 1)
     totals = np.bincount(toxic, minlength=2) + 1.0
-    rate = (seen + totals[:, None, None] / totals.sum()) / totals[:, None, None]
-    # A word of a single text says something about that text only.
-    odds = np.log(rate[1] / rate[0]) * np.maximum(seen.sum(axis=0) - 1, 0) / (seen.sum(axis=0) + 2)
-    network = ToxicityNetwork(np.clip(odds, -1, 5))
+
+    def odds(*without: int) -> np.ndarray:
+        """Log-odds of every table place, leaving out one text of the given class that has the word."""
+        own = np.array([float(0 in without), float(1 in without)])[:, None, None]
+        prior = totals[:, None, None] / totals.sum()
+        rate = (np.maximum(seen - own, 0) + prior) / (totals[:, None, None] - own)
+        return np.clip(np.log(rate[1] / rate[0]), -1, 5).astype(np.float32)
+
+    # In training a text must not know its own words' odds from itself.
+    network, known = ToxicityNetwork(odds()), (odds(0), odds(1))
     x, there, owner = [], [], []
     for start, codes, bounds in parts:
         row, first = windows(np.diff(bounds))
         # The windows with the strongest words are the only ones that can be a text's worst.
-        signal = np.concatenate([[0], np.cumsum(np.maximum(network.odds[codes[:, 0], 0], 0))])
+        label = toxic[start:start + len(bounds) - 1]
+        of_word = np.where(np.repeat(label, np.diff(bounds)) == 1, known[1][codes[:, 0], 0], known[0][codes[:, 0], 0])
+        signal = np.concatenate([[0], np.cumsum(np.maximum(of_word, 0))])
         strength = signal[np.minimum(bounds[row] + first + WINDOW, bounds[row + 1])] - signal[bounds[row] + first]
         order = np.lexsort([-strength, row])
         best = order[np.concatenate([[True], row[order][1:] != row[order][:-1]])]
-        found = network.inputs(codes, bounds, row[best], first[best])
-        x.append(found[0])
-        there.append(found[1])
-        owner.append(start + row[best])
+        for kind in (0, 1):
+            chosen = best[label[row[best]] == kind]
+            found = network.inputs(codes, bounds, row[chosen], first[chosen], known[kind])
+            x.append(found[0])
+            there.append(found[1])
+            owner.append(start + row[chosen])
     x, there, target = np.concatenate(x, axis=1), np.concatenate(there, axis=1), toxic[np.concatenate(owner)]
-    weight = np.where(target == 1, 0.5 * len(target) / max(1, target.sum()), 0.5 * len(target) / max(1, (1 - target).sum()))
     mean, square, random, step = {}, {}, np.random.default_rng(5), 0
     for _ in range(rounds):
         for batch in np.array_split(random.permutation(len(target)), max(1, len(target) // 64)):
             logits, memory = network.logits(x[:, batch], there[:, batch])
-            slope = ((_sigmoid(logits) - target[batch]) * weight[batch] / len(batch)).astype(np.float32)
+            slope = ((_sigmoid(logits) - target[batch]) / len(batch)).astype(np.float32)
             step += 1
             for name, g in network.gradients(slope, memory).items():
                 mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
