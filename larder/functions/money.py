@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 # Narrow exact types: the double inputs become decimals before any product, so
 # the result is exact and rounds half away from zero like a ledger would.
-PRICE_TYPE = "decimal(14,4)"
-QUANTITY_TYPE = "decimal(12,0)"
-DISCOUNT_TYPE = "decimal(5,4)"
+PRICE_TYPE = "decimal(16,6)"
+QUANTITY_TYPE = "decimal(11,0)"
+DISCOUNT_TYPE = "decimal(8,6)"
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
 
 def line_amount(price: Column | str, quantity: Column | str, discount: Column | str) -> Column:
-    """round(price x quantity x (1 - discount), 2) in exact decimals; null if any input is."""
+    """round(price x quantity x (1 - discount), 2) in exact decimals.
+
+    Null if any input is null or too large for its type, so one mistyped value
+    does not stop a job.
+    """
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     d = F.col(discount) if isinstance(discount, str) else discount
-    exact = p.cast(PRICE_TYPE) * q.cast(QUANTITY_TYPE) * (F.lit(1) - d.cast(DISCOUNT_TYPE))
-    return F.round(exact, 2).cast(AMOUNT_TYPE)
+    exact = p.try_cast(PRICE_TYPE) * q.try_cast(QUANTITY_TYPE) * (F.lit(1) - d.try_cast(DISCOUNT_TYPE))
+    return F.round(exact, 2).try_cast(AMOUNT_TYPE)
 
 
 def total(col: Column | str) -> Column:

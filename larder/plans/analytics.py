@@ -232,7 +232,8 @@ def orders_without_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customers_without_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _w(spark, raw_dir)
-    orders = w.current("order_headers").select("customer_id").where(F.col("customer_id").isNotNull())
+    # Distinct first: the anti-join cannot split a customer with very many orders.
+    orders = w.current("order_headers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     first = w.raw("customers").groupBy("customer_id").agg(F.min(LOAD_COLUMN).alias("first_loaded_at"))
     lonely = w.current("customers").join(orders, "customer_id", "left_anti")
     return lonely.join(first, "customer_id", "left").select(

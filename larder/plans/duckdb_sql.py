@@ -260,7 +260,7 @@ SELECT order_id, order_date, first_loaded_at, days_late FROM (
          CAST(date_diff('day', CAST(order_date AS DATE), CAST(uploaded_at AS DATE)) AS INTEGER) AS days_late
   FROM order_headers
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY uploaded_at) = 1)
-WHERE order_date IS NOT NULL AND days_late > 14
+WHERE order_date IS NOT NULL AND first_loaded_at > order_date + INTERVAL 14 DAY
 """
 
 _KEY_TEXT = {

@@ -94,14 +94,18 @@ def customer_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def late_arriving_orders(spark: SparkSession, raw_dir: str, threshold_days: int = 14) -> DataFrame:
-    """Orders whose first load came more than ``threshold_days`` whole days after the order date."""
+    """Orders whose first load came more than ``threshold_days`` days after the order date.
+
+    Instants are compared, so an order loaded two hours after the last of these
+    days is late; ``days_late`` counts whole days.
+    """
     raw = RawWarehouse(spark, raw_dir).raw("order_headers")
     w = Window.partitionBy("order_id").orderBy(F.col(LOAD_COLUMN).asc())
     first = raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     out = first.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_date", F.col(LOAD_COLUMN).alias("first_loaded_at"),
         F.datediff(F.col(LOAD_COLUMN).cast("date"), F.col("order_date").cast("date")).cast("int").alias("days_late"))
-    return out.where(F.col("days_late") > threshold_days)
+    return out.where(F.col("first_loaded_at") > F.col("order_date") + F.make_dt_interval(F.lit(threshold_days)))
 
 
 def employee_reporting_chain(spark: SparkSession, raw_dir: str, max_steps: int | None = None) -> DataFrame:

@@ -35,13 +35,13 @@ def enrich_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     )
 
 
-def first_order_dates(lines: DataFrame) -> DataFrame:
-    """Earliest order date per customer_id (null ids form one group).
+def first_order_dates(lines: DataFrame, customer: str = "customer_id") -> DataFrame:
+    """Earliest order date per customer (null ids form one group).
 
     A grouped aggregate, not a window: partial aggregation keeps a customer
     with a large share of all orders from landing in one task.
     """
-    return lines.groupBy("customer_id").agg(F.min("order_date").alias("date_of_first_order"))
+    return lines.groupBy(customer).agg(F.min("order_date").alias("date_of_first_order"))
 
 
 def new_or_returning(order_date: str = "order_date", first: str = "date_of_first_order"):
@@ -68,8 +68,10 @@ def fct_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
     models (stg_order_details, stg_orders, stg_products, stg_categories).
     """
     base = enrich_order_lines(lines, orders, products, categories)
-    firsts = first_order_dates(base).withColumnRenamed("customer_id", "_first_customer")
-    joined = base.join(firsts, base["customer_id"].eqNullSafe(firsts["_first_customer"]), "left")
+    # A plain key, unique on the right: reports that don't read the first order's date
+    # then run without this join, so Spark reads the lines and orders once.
+    base = base.withColumn("_customer", F.coalesce("customer_id", F.lit("\0")))
+    joined = base.join(first_order_dates(base, "_customer"), "_customer", "left")
     return joined.select(
         "order_id", "product_id", "category_name", "customer_id", "customer_company_name_cleaned",
         "customer_country", "order_date", "date_of_first_order",

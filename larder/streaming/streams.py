@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.sources.raw import read_raw
+from larder.sources.store import is_folder
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one raw table (``<table>.parquet`` in ``raw_dir``) as they land."""
+    """Stream one raw table, ``<table>.parquet`` in ``raw_dir``: one file, or a folder as files land in it."""
     schema = read_raw(spark, raw_dir, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_dir)
+    path = f"{raw_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(raw_dir)  # a stream's path must be a folder
 
 
 def landing_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
