@@ -61,7 +61,7 @@ def upsert_latest(state_root: str, batch: DataFrame, keys: list[str], width: int
     if paths:
         previous = spark.read.schema(batch.schema).parquet(*paths).withColumn("_range", order_range(width))
         rows = previous.unionByName(ranged)
-    store.publish_partitions(latest_rows(rows, keys), state_root, "_range")
+    store.publish_partitions(latest_rows(rows, keys), state_root, "_range", keys)
 
 
 def read_state(spark: SparkSession, state_root: str, schema) -> DataFrame | None:
