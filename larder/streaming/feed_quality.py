@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.checks import union_all
 from larder.plans.quality import RELATIONSHIPS
 from larder.session import scratch_path
 from larder.sources import store
@@ -19,33 +20,38 @@ def first_loads(spark: SparkSession, raw_dir: str, table: str, key: str, as_text
         F.min(LOAD_COLUMN).alias("_parent_first"))
 
 
-def load_statistics(batch: DataFrame, table: str, parents: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows, repeated keys and orphan references per load in one micro-batch.
+def key_statistics(batch: DataFrame, table: str, parents: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Rows, and rows with an orphan reference, per load and key in one micro-batch.
 
     A reference is an orphan when no parent row with that key was loaded at or
     before the child's load; null references are not counted.
     """
-    keys = TABLE_KEYS[table]
-    flagged = batch
-    orphan_terms = []
+    flagged, orphan = batch, F.lit(False)
     for i, (col, first) in enumerate(parents):
         f = first.select(F.col("_parent").alias(f"_p{i}"), F.col("_parent_first").alias(f"_pf{i}"))
         flagged = flagged.join(f, F.col(col) == F.col(f"_p{i}"), "left")
-        orphan_terms.append(F.col(col).isNotNull()
-                            & (F.col(f"_p{i}").isNull() | (F.col(f"_pf{i}") > F.col(LOAD_COLUMN))))
-    orphan = F.lit(0)
-    for term in orphan_terms:
-        orphan = orphan + F.when(term, 1).otherwise(0)
-    return flagged.groupBy(LOAD_COLUMN).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        (F.count(F.lit(1)) - F.count_distinct(*keys)).alias("repeated_keys"),
-        F.sum(orphan).cast("bigint").alias("orphan_refs"),
+        orphan = orphan | (F.col(col).isNotNull() & (F.col(f"_p{i}").isNull() | (F.col(f"_pf{i}") > F.col(LOAD_COLUMN))))
+    return flagged.groupBy(LOAD_COLUMN, *TABLE_KEYS[table]).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(orphan).alias("orphans"))
+
+
+def load_statistics(counts: DataFrame, table: str) -> DataFrame:
+    """One row per load from the key statistics of all micro-batches."""
+    return counts.groupBy(LOAD_COLUMN).agg(
+        F.sum("n").alias("row_count"),
+        (F.sum("n") - F.count_distinct(*TABLE_KEYS[table])).alias("repeated_keys"),
+        F.sum("orphans").alias("orphan_refs"),
     ).select(F.lit(table).alias("table_name"), LOAD_COLUMN, "row_count", "repeated_keys", "orphan_refs")
 
 
 def load_quality_by_batch(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Null keys aside, how each load of each table looks as it arrives: rows, repeats, orphans."""
+    """Null keys aside, how each load of each table looks as it arrives: rows, repeats, orphans.
+
+    Statistics are kept per micro-batch and key, and a replayed micro-batch replaces
+    its earlier result, so a load that arrives in several batches still has one row.
+    """
     out_dir = out_dir or scratch_path(spark, "load-quality")
+    frames = []
     for table in RAW_TABLES:
         parents = []
         for child, ccol, parent, pcol in RELATIONSHIPS:
@@ -54,12 +60,15 @@ def load_quality_by_batch(spark: SparkSession, raw_dir: str, out_dir: str | None
         root = f"{out_dir}/stats/{table}"
 
         def apply(batch: DataFrame, epoch_id: int, table=table, parents=parents, root=root) -> None:
-            store.publish_version(load_statistics(batch, table, parents), root)
+            counts = key_statistics(batch, table, parents).withColumn("_batch", F.lit(epoch_id))
+            store.publish_partitions(counts, root, "_batch", [LOAD_COLUMN, *TABLE_KEYS[table]])
 
         run_to_end(raw_stream(spark, raw_dir, table).writeStream.foreachBatch(apply),
                    f"{out_dir}/checkpoints/{table}")
-    frames = [spark.read.parquet(p) for t in RAW_TABLES for p in store.committed_versions(spark, f"{out_dir}/stats/{t}")]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        counts = store.read_latest_partitions(spark, root, "_batch")
+        if counts is not None:
+            frames.append(load_statistics(counts, table))
+    if not frames:
+        return spark.createDataFrame([], f"table_name string, {LOAD_COLUMN} timestamp_ntz, row_count bigint, "
+                                         "repeated_keys bigint, orphan_refs bigint")
+    return union_all(frames)
