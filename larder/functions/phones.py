@@ -79,6 +79,7 @@ Georgia: 995
 Germany: 49
 Ghana: 233
 Greece: 30
+Greenland: 299
 Grenada: 1
 Guatemala: 502
 Guinea: 224
@@ -86,6 +87,7 @@ Guinea-Bissau: 245
 Guyana: 592
 Haiti: 509
 Honduras: 504
+Hong Kong: 852
 Hungary: 36
 Iceland: 354
 India: 91
@@ -113,6 +115,7 @@ Libya: 218
 Liechtenstein: 423
 Lithuania: 370
 Luxembourg: 352
+Macao: 853
 Madagascar: 261
 Malawi: 265
 Malaysia: 60
@@ -153,6 +156,7 @@ Peru: 51
 Philippines: 63
 Poland: 48
 Portugal: 351
+Puerto Rico: 1
 Qatar: 974
 Romania: 40
 Russia: 7
@@ -226,6 +230,8 @@ def calling_codes() -> dict[str, str]:
 def dialling_code(country: Column | str) -> Column:
     """Calling code of a country name, trimmed and case-folded; null if unknown.
 
+    A second name in brackets is ignored, as in "Myanmar (Burma)".
+
     The lookup is a literal map inside the expression, so it runs in generated
     code on the executors with no join.
     """
@@ -233,7 +239,7 @@ def dialling_code(country: Column | str) -> Column:
     pairs = []
     for name, code in calling_codes().items():
         pairs += [F.lit(name), F.lit(code)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(F.trim(c)))
+    return F.try_element_at(F.create_map(*pairs), F.lower(F.trim(F.regexp_replace(c, r"\([^)]*\)\s*$", ""))))
 
 
 def to_e164(phone: Column | str, code: Column | None, as_written: bool = False) -> Column:

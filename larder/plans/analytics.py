@@ -367,3 +367,19 @@ def order_fulfilment_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.avg("processing_time").alias("mean_processing_days"),
         F.sum("freight").alias("freight_total"),
     )
+
+
+def dim_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One numbered row per country, whatever its case and outer blanks, with its customers and orders."""
+    w = _w(spark, raw_dir)
+    values = union_all([
+        w.current("customers").select(F.col("country").alias("value"), F.lit(1).alias("customers"), F.lit(0).alias("orders")),
+        w.current("employees").select(F.col("country").alias("value"), F.lit(0).alias("customers"), F.lit(0).alias("orders")),
+        w.current("order_headers").select(F.col("ship_country").alias("value"), F.lit(0).alias("customers"), F.lit(1).alias("orders")),
+    ])
+    countries = values.withColumn("country_key", F.lower(F.trim("value"))).where("country_key <> ''").groupBy("country_key").agg(
+        F.sort_array(F.collect_set("value")).alias("spellings"),
+        F.sum("customers").alias("customer_count"), F.sum("orders").alias("order_count"))
+    return global_row_number(countries, [F.col("country_key").asc()], name="country_id").select(
+        "country_id", "country_key", "spellings", dialling_code("country_key").alias("dialling_code"),
+        "customer_count", "order_count")

@@ -235,6 +235,33 @@ LEFT JOIN {_CUSTOMER_VERSIONS} h ON h.customer_id = o.customer_id AND h.uploaded
   AND (h.valid_to IS NULL OR o.order_date < h.valid_to)
 """
 
+REGIONAL_SALES_AS_RECORDED = PRELUDE + f"""
+, placed AS (
+  SELECT year(f.order_date) AS order_year, h.country AS old_country, h.region AS old_region, c.country, c.region,
+         f.total_amount_od AS amount
+  FROM fct f LEFT JOIN c_customers c ON c.customer_id = f.customer_id
+  LEFT JOIN {_CUSTOMER_VERSIONS} h ON h.customer_id = f.customer_id AND h.uploaded_at <= f.order_date
+    AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+  WHERE f.order_date IS NOT NULL
+)
+SELECT order_year, country, region, CAST(coalesce(sum(recorded), 0) AS DECIMAL(28,2)) AS revenue_as_recorded,
+       CAST(coalesce(sum(today), 0) AS DECIMAL(28,2)) AS revenue_today
+FROM (SELECT order_year, old_country AS country, old_region AS region, amount AS recorded, NULL AS today FROM placed
+      UNION ALL SELECT order_year, country, region, NULL, amount FROM placed)
+GROUP BY order_year, country, region
+"""
+
+DIM_COUNTRY = PRELUDE + """
+, v AS (SELECT country AS value, 1 AS c, 0 AS o FROM c_customers UNION ALL SELECT country, 0, 0 FROM c_employees
+        UNION ALL SELECT ship_country, 0, 1 FROM c_orders)
+, k AS (SELECT lower(trim(value)) AS country_key, list_sort(list(DISTINCT value)) AS spellings,
+               CAST(sum(c) AS BIGINT) AS customer_count, CAST(sum(o) AS BIGINT) AS order_count
+        FROM v WHERE trim(value) <> '' GROUP BY 1)
+SELECT row_number() OVER (ORDER BY country_key) AS country_id, country_key, spellings, codes.code AS dialling_code,
+       customer_count, order_count
+FROM k LEFT JOIN codes ON codes.name = country_key
+"""
+
 CATALOGUE_PRICE_CHANGES = """
 SELECT product_id, changed_at, old_price, new_price, new_price / old_price AS change_ratio FROM (
   SELECT product_id, uploaded_at AS changed_at,
@@ -605,7 +632,7 @@ def _load_quality(table: str) -> str:
         for i, (c, _, _) in enumerate(parents)) or "0"
     return (f"SELECT '{table}' AS table_name, t.uploaded_at, count(*) AS row_count, "
             f"count(*) - count(DISTINCT ({', '.join('t.' + k.strip() for k in _KEYS[table].split(','))})) AS repeated_keys, "
-            f"CAST(sum({orphan}) AS BIGINT) AS orphan_refs FROM {table} t{joins} GROUP BY t.uploaded_at")
+            f"count(*) FILTER (WHERE {orphan} > 0) AS orphan_refs FROM {table} t{joins} GROUP BY t.uploaded_at")
 
 
 LOAD_QUALITY_BY_BATCH = " UNION ALL ".join(_load_quality(t) for t in _KEYS)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.money import TOTAL_TYPE, line_amount, total
 from larder.operators.history import as_of, as_of_join
 from larder.plans.inputs import RawWarehouse
 from larder.sources.raw import LOAD_COLUMN
@@ -142,3 +143,29 @@ def employee_reporting_chain(spark: SparkSession, raw_dir: str, max_steps: int |
     return state.select(
         "employee_id", "manager_id", (F.size("path") - 1).cast("int").alias("depth"),
         F.element_at("path", -1).alias("top_id"), "path", "cycle")
+
+
+def regional_sales_as_recorded(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly sales by the customer's place when ordering, beside the same sales by its place today.
+
+    Amounts are summed per customer and order date before they meet the customer
+    history, so a customer with very many lines costs few joined rows.
+    """
+    w = RawWarehouse(spark, raw_dir)
+    amounts = w.current("order_details").groupBy("order_id").agg(
+        F.sum(line_amount("unit_price", "quantity", "discount")).alias("amount"))
+    orders = w.current("order_headers").where("order_date is not null").select("order_id", "customer_id", "order_date")
+    sales = orders.join(amounts, "order_id").groupBy("customer_id", "order_date").agg(total("amount").alias("amount"))
+    today = w.current("customers").select("customer_id", F.col("country").alias("today_country"), F.col("region").alias("today_region"))
+    placed = as_of_join(sales, w.history("customers"), "customer_id", "customer_id", "order_date",
+                        ["country", "region"], prefix="recorded_").join(today, "customer_id", "left")
+    none = F.lit(None).cast(TOTAL_TYPE)
+    booked = placed.select(F.year("order_date").alias("order_year"), F.inline(F.array(*[
+        F.struct(F.col(f"{way}_country").alias("country"), F.col(f"{way}_region").alias("region"),
+                 (F.col("amount") if way == "recorded" else none).alias("recorded"),
+                 (F.col("amount") if way == "today" else none).alias("today"))
+        for way in ("recorded", "today")])))
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    return booked.groupBy("order_year", "country", "region").agg(
+        F.coalesce(total("recorded"), zero).alias("revenue_as_recorded"),
+        F.coalesce(total("today"), zero).alias("revenue_today"))

@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from larder.functions.money import line_amount
+from larder.functions.phones import dialling_code
 from larder.plans.history_reports import late_arriving_orders
+from larder.sources import store
 from larder.sources.raw import read_raw
 from larder.streaming.streams import raw_stream, run_to_end
 from tests.conftest import data_dir
@@ -42,3 +44,16 @@ def test_a_table_streams_alike_as_file_and_as_folder(spark, scratch):
             lambda batch, _, found=found: found.append(batch.count())), f"{scratch}/progress-{n}")
         counts.append(sum(found))
     assert counts == [raw.count()] * 2
+
+
+def test_partitions_are_written_as_few_files(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id", "id div 1000 as part").repartition(16, "id")
+    path = store.publish_partitions(rows, f"{scratch}/ranges", "part", ["id"])
+    assert len(spark.read.parquet(path).inputFiles()) <= 20 + 16
+    assert store.read_latest_partitions(spark, f"{scratch}/ranges", "part").count() == 20_000
+
+
+@pytest.mark.parametrize(("country", "code"), [
+    ("Hong Kong", "852"), (" puerto rico", "1"), ("Myanmar (Burma)", "95"), ("UK", "44"), ("Atlantis", None), (None, None)])
+def test_dialling_codes(spark, country, code):
+    assert spark.createDataFrame([(country,)], "c string").select(dialling_code("c")).first()[0] == code

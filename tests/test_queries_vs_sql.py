@@ -33,6 +33,8 @@ CASES = {
     "late_arriving_orders": (history_reports.late_arriving_orders, duckdb_sql.LATE_ARRIVING_ORDERS),
     "order_price_vs_catalogue_at_order": (history_reports.order_price_vs_catalogue_at_order,
                                           duckdb_sql.ORDER_PRICE_VS_CATALOGUE_AT_ORDER),
+    "regional_sales_as_recorded": (history_reports.regional_sales_as_recorded, duckdb_sql.REGIONAL_SALES_AS_RECORDED),
+    "dim_country": (analytics.dim_country, duckdb_sql.DIM_COUNTRY),
     "employee_reporting_chain": (history_reports.employee_reporting_chain, duckdb_sql.EMPLOYEE_REPORTING_CHAIN),
     "source_quality_report": (quality.source_quality_report, duckdb_sql.SOURCE_QUALITY_REPORT),
     "mart_quality_report": (quality.mart_quality_report, duckdb_sql.MART_QUALITY_REPORT),
