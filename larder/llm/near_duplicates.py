@@ -132,7 +132,6 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: i
     # First each text against the hub it shares most buckets with, then what is still apart.
     nearest = star.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     links = stored(confirmed_links(nearest, texts, shingle_words, percent), "confirmed")
-    links = stored(links, "confirmed")
     tested = nearest
     for attempt in itertools.count():
         named = connected_components(links)
@@ -157,11 +156,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: i
         apart = stored(apart, "apart")
         tested = tested.union(apart)
         found = stored(confirmed_links(apart, texts, shingle_words, percent), "confirmed")
-        links = links.union(found)
         if attempt and found.isEmpty():
             break
+        links = named.toDF("a", "b").union(found)  # a group's star stands for the links it came from
 
-    named = stored(connected_components(links), "components")
     groups = classes.join(named.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
     return signed.join(groups, "digest", "left").select(
