@@ -71,16 +71,20 @@ def shard_documents(docs: DataFrame, shards: int = 40, *, id_column: str = "doc_
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     ranges = max(shards * RANGES_PER_SHARD, count // ROWS_PER_RANGE)
 
+    def measured(bounds: list[int]) -> dict:
+        sizes = rows.groupBy(_in_range(bounds).alias("range")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+        return {r["range"]: r for r in sizes.collect()}  # one row per range
+
     bounds = _splitters(rows, total, ranges, 0)
+    sizes = measured(bounds)
     for again in range(1, 10):
-        measured = rows.groupBy(_in_range(bounds).alias("range")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-        sizes = {r["range"]: r for r in measured.collect()}  # one row per range
         overfull = [r for r in sizes.values() if r["n"] > 1 and r["size"] > OVERFULL * total / ranges]
         held = rows.where(_in_range(bounds).isin([r["range"] for r in overfull])) if overfull else None
         more = _splitters(held, sum(r["size"] for r in overfull), 4 * len(overfull), again) if overfull else []
         if not set(more) - set(bounds):
             break
         bounds = sorted({*bounds, *more})
+        sizes = measured(bounds)
 
     before, start = {}, (0, 0)
     for k in sorted(sizes):

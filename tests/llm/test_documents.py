@@ -114,6 +114,15 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, same):
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
 
 
+def test_every_row_gets_a_slot_when_many_texts_outgrow_a_range(spark):
+    rng = random.Random(1)
+    texts = {k: f"1 {k} " + "x" * (rng.randint(20_000, 30_000) if k % 100 == 0 else rng.randint(0, 400)) for k in range(3000)}
+    rows = shard_documents(frame(spark, texts), 40).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(texts)
+    places = sorted((r["shard"], r["slot"]) for r in rows)
+    assert all(b in ((a[0], a[1] + 1), (b[0], 0)) for a, b in itertools.pairwise(places)) and places[0][1] == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], DOCS)
     for job in (near_duplicate_groups, remove_repeated_passages, shard_documents):
