@@ -4,15 +4,16 @@ One hash per shingle serves all positions of a document's MinHash signature: the
 hash range is cut into bins, each bin keeps its smallest hash, and an empty bin
 copies a bin that its own random order picks (optimal densification).  Documents
 that agree in a whole band of the signature share a bucket.  A bucket proposes
-links from its members to one hub only, so a bucket of n documents costs n - 1
-comparisons; buckets whose members are still apart get further hubs, drawn at
-random in every bucket, until a draw links nothing more.  Links are confirmed on full shingle sets.
+links from its members to one hub first, which settles most buckets with n - 1
+comparisons for n documents.  In buckets whose members are still apart, every
+remaining pair is compared: members are dealt into blocks, and tasks count the
+shared shingles of two blocks at a time as a matrix product.  So each pair that
+shares a bucket is linked or ruled out, always on full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from larder.llm.word_hashes import mix, shingle_hashes, word_hashes
 from larder.session import scratch_path
 
 BANDS, ROWS = 32, 6  # finds 99.99 % of pairs at a similarity of 0.8
-FURTHER_HUBS = 4  # of each bucket whose members are still apart after the first hub
+BLOCK_WEIGHT = 1 << 20  # shingles in a block of texts that a task compares with another block
+TEXT_WEIGHT = 1000  # shingles that a text counts for besides its own, which bounds the texts of a block
+COLUMNS = 4096  # shingles whose occurrences in two blocks are held at once
 
 
 def _sorted_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -96,6 +99,70 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int)
     )
 
 
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set of ``left`` is similar to each of ``right`` (both are places in ``sets``)."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = (count > 1)[column]  # a shingle of one text alone is in no intersection
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, int((count > 1).sum()), COLUMNS):
+        low, high = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((len(sets), column[high - 1] - first + 1), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar members of a bucket that are in different components.
+
+    ``members`` has bucket, id, n_shingles, component.  The heaviest component of
+    a large bucket has blocks of its own, which are not compared with each other.
+    """
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum(F.col("n_shingles") + TEXT_WEIGHT).alias("weight"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"),
+        F.bit_xor("ids").alias("ids"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = buckets.groupBy("ids", "weight", "main").agg(F.min("bucket").alias("bucket"))  # equal buckets count once
+    large = F.col("weight") > BLOCK_WEIGHT
+    buckets = buckets.select(
+        "bucket", F.when(large, F.col("main.component")).alias("main"),
+        F.when(large, F.ceil(F.col("main.weight") / BLOCK_WEIGHT)).otherwise(0).cast("int").alias("main_blocks"),
+        F.when(large, F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_WEIGHT)).otherwise(1).cast("int").alias("blocks"))
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    tiles = (
+        members.join(buckets, "bucket")
+        .withColumn("block", F.when(in_main, F.expr("pmod(xxhash64(id), main_blocks)"))
+                    .otherwise(F.expr("main_blocks + pmod(xxhash64(id), blocks)")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), F.expr("main_blocks + blocks - 1"))))
+        .select("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "component")
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        ids, component, block = (tile[c].to_numpy() for c in ("id", "component", "block"))
+        left, right = np.flatnonzero(block == tile["x"][0].as_py()), np.flatnonzero(block == tile["y"][0].as_py())
+        component, a, b = component.copy(), [], []
+        if len(left) and len(right) and (component != component[0]).any():
+            text = tile["text"].combine_chunks()
+            sets = [_sorted_set(w[i:j], size) for _, w, bounds in word_hashes(text) for i, j in zip(bounds, bounds[1:], strict=False)]
+            similar = _similar(sets, left, right, percent)
+            for row in np.flatnonzero(similar.any(axis=1)):
+                one = left[row]
+                # Each link joins two components, so there are fewer links than texts.
+                while len(apart := right[similar[row] & (component[right] != component[one])]):
+                    a.append(ids[one])
+                    b.append(ids[apart[0]])
+                    component[component == component[apart[0]]] = component[one]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return tiles.join(texts, "id").groupBy("bucket", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, bands: int = BANDS,
                           rows: int = ROWS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents linked, directly or in a chain, by similar sets of word shingles.
@@ -118,10 +185,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: i
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     signed = stored(shingle_signatures(docs, shingle_words, bands, rows), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("bands").alias("bands")), "shingle-sets")
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "shingle-sets")
 
     # Members of buckets with more than one text, and each bucket's hub.
-    members = classes.select("id", F.explode("bands").alias("bucket"))
+    members = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = stored(members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
                   .drop("n"), "hubs")
     members = stored(members.join(hubs, "bucket"), "bucket-members")
@@ -129,36 +196,27 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, percent: i
     involved = members.select("id").distinct()
     texts = stored(docs.join(involved, "id", "left_semi"), "candidate-texts")
 
-    # First each text against the hub it shares most buckets with, then what is still apart.
-    nearest = star.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
-    links = stored(confirmed_links(nearest, texts, shingle_words, percent), "confirmed")
-    tested = nearest
-    for attempt in itertools.count():
-        named = connected_components(links)
-        labels = stored(involved.join(named.withColumnRenamed("node", "id"), "id", "left").select(
+    def labelled(named: DataFrame) -> DataFrame:
+        return stored(involved.join(named.withColumnRenamed("node", "id"), "id", "left").select(
             "id", F.coalesce("component", "id").alias("component")), "labels")
-        if not attempt:
-            pairs = star.select("a", "b")
-        else:
-            labelled = members.join(labels, "id").select("bucket", "id", "component")
-            split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            labelled = stored(labelled.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
-            draws = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(FURTHER_HUBS * attempt + n)), "id", "component"))
-                     for n in range(FURTHER_HUBS)]
-            others = labelled.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("hubs")).select(
-                "bucket", F.explode("hubs").alias("hub")).select("bucket", F.col("hub.id").alias("b"), F.col("hub.component").alias("other"))
-            pairs = labelled.join(others, "bucket").where("component <> other").select(
-                F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        apart = (
-            pairs.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").where("x <> y").select("a", "b")
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        apart = stored(apart, "apart")
-        tested = tested.union(apart)
-        found = stored(confirmed_links(apart, texts, shingle_words, percent), "confirmed")
-        if attempt and found.isEmpty():
-            break
-        links = named.toDF("a", "b").union(found)  # a group's star stands for the links it came from
+
+    # First each text against the hub it shares most buckets with, then against its other hubs.
+    nearest = star.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+    named = connected_components(stored(confirmed_links(nearest, texts, shingle_words, percent), "confirmed"))
+    labels = labelled(named)
+    apart = (
+        star.select("a", "b").join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").where("x <> y")
+        .select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    )
+    found = stored(confirmed_links(apart, texts, shingle_words, percent), "confirmed")
+    named = connected_components(named.toDF("a", "b").union(found))  # a group's star stands for the links it came from
+
+    # Hubs are settled; what is left are pairs of other members.
+    others = stored(members.where("id <> hub").join(labelled(named), "id").select(
+        "bucket", "id", "n_shingles", "component"), "bucket-components")
+    found = stored(remaining_links(others, texts, shingle_words, percent), "confirmed")
+    if not found.isEmpty():
+        named = connected_components(named.toDF("a", "b").union(found))
 
     groups = classes.join(named.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))

@@ -5,7 +5,9 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from larder.llm import near_duplicates
 from larder.llm.components import connected_components
 from larder.llm.decontamination import benchmark_overlaps
 from larder.llm.near_duplicates import near_duplicate_groups
@@ -75,6 +77,36 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {k: (len(s), expected[k], expected[k] == k) for k, s in sets.items()}
 
 
+def test_pairs_inside_a_large_family_of_less_similar_texts_are_found(spark):
+    base, rng = words(1, 404), random.Random(2)
+
+    def changed(text, n):
+        own = list(text)
+        for place in rng.sample(range(0, 404, 6), n):
+            own[place] = f"w{rng.getrandbits(60)}"
+        return own
+    texts = [changed(base, 7) for _ in range(980)]
+    for _ in range(10):
+        parent = changed(base, 3)
+        texts += [changed(parent, 4), changed(parent, 4)]
+    rng.shuffle(texts)
+    sets = [{hash(tuple(t[i:i + 5])) for i in range(400)} for t in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+             if 100 * (both := len(sets[a] & sets[b])) >= 80 * (len(sets[a]) + len(sets[b]) - both)]
+    found = near_duplicate_groups(frame(spark, {k: " ".join(t) for k, t in enumerate(texts)})).collect()
+    assert len(links) >= 10 and {r["doc_id"]: r["component_id"] for r in found} == components(range(len(sets)), links)
+
+
+@pytest.mark.parametrize("weight", [1 << 20, 4000])
+def test_remaining_links_join_members_across_blocks(spark, monkeypatch, weight):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", weight)
+    texts = {k: " ".join(words(k // 2, 50)) + f" {k}" for k in range(20)} | {k: " ".join(words(99, 50)) for k in range(20, 30)}
+    rows = [(bucket, k, 47, min(k, 20)) for bucket in (1, 2) for k in texts]
+    members = spark.createDataFrame(rows, "bucket bigint, id bigint, n_shingles bigint, component bigint")
+    found = near_duplicates.remaining_links(members, frame(spark, texts).select(F.col("doc_id").alias("id"), "text"), 5, 80).collect()
+    assert sorted((min(r), max(r)) for r in found) == [(k, k + 1) for k in range(0, 20, 2)]
+
+
 def test_repeated_passages_go_and_short_formulas_stay(spark):
     passage = " ".join(words(1, 20)) + ". " + " ".join(words(2, 20)) + ". " + " ".join(words(3, 15)) + "."
     texts = {1: "Start. " + passage + " All rights reserved.", 2: "Other words here. " + passage + " All rights reserved.",
