@@ -1,76 +1,101 @@
 """Remove passages that already stand in an earlier document.
 
-Texts are cut into lines and these at sentence ends, because passages are often
-pasted into the middle of a line.  Units are compared by a digest of their
-normalised words over the whole corpus.  The earliest occurrence, by document id
-and place, stays; later ones go when they form a run long enough to be a passage,
-so short formulas that many texts share by nature stay where they are.
+Passages may start and end at any word.  A few runs of words are picked as anchors
+by their hashes alone: the smallest hash of every window, so two copies of a long
+enough passage share anchors wherever they stand.  The earliest occurrence of an
+anchor, by document id and place, stays.  Later ones are extended word by word
+against the words around the earliest, and go when the whole repeated stretch is
+long enough, so short formulas that many texts share by nature stay where they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.word_hashes import shingle_hashes, word_hashes
 from larder.session import scratch_path
 
-MIN_WORDS = 25  # of a run of repeated units
-UNIT_WORDS = 3  # shorter units say nothing alone; they go with the run around them
+MIN_WORDS = 25  # of a repeated stretch
+ANCHOR_WORDS = 8
 
-_UNIT = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+\Z")
+_WORD = re.compile(r"\S+")
 REMOVED = "array<struct<start:int,length:int,kept_doc_id:bigint>>"
 
 
-def _units(docs: DataFrame) -> DataFrame:
-    """The units of all documents (id, text): id, unit, digest."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The hashes of each text's words, in lower case."""
+    plain = pa.array([" ".join((t or "").lower().split()) for t in texts], pa.large_string())
+    for _, words, bounds in word_hashes(plain):
+        yield from (words[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
+
+
+def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """The anchors of all documents (id, text): id, place (of the first word), digest."""
+    size = min(ANCHOR_WORDS, min_words)
+    window = min_words - size + 1
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, words in zip(batch["id"].to_pylist(), _word_hashes(batch["text"].to_pylist()), strict=True):
+                if len(words) >= min_words:
+                    hashes = shingle_hashes(words, size)
+                    least = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+                    places = np.unique(least + np.arange(len(least)))
+                    yield pa.record_batch({"id": pa.array(np.full(len(places), id_, np.int64)), "place": pa.array(places.astype(np.int32)),
+                                           "digest": pa.array(hashes[places].view(np.int64))})
+
+    return docs.select("id", "text").mapInArrow(pick, "id bigint, place int, digest bigint")
+
+
+def _surroundings(docs: DataFrame, min_words: int) -> DataFrame:
+    """The words around the given places of documents (id, text, places), as far as the next anchor can be."""
+    size = min(ANCHOR_WORDS, min_words)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, units, digests = [], [], []
-            for id_, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for n, unit in enumerate(_UNIT.findall(text or "")):
-                    words = unit.lower().split()
-                    if len(words) >= UNIT_WORDS:
-                        ids.append(id_)
-                        units.append(n)
-                        digests.append(int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True))
-                if len(ids) > 200_000:
-                    yield pa.record_batch({"id": pa.array(ids, pa.int64()), "unit": pa.array(units, pa.int32()), "digest": pa.array(digests, pa.int64())})
-                    ids, units, digests = [], [], []
-            yield pa.record_batch({"id": pa.array(ids, pa.int64()), "unit": pa.array(units, pa.int32()), "digest": pa.array(digests, pa.int64())})
-
-    return docs.select("id", "text").mapInArrow(cut, "id bigint, unit int, digest bigint")
-
-
-def _cut_runs(text: str, repeats: dict[int, int], min_words: int) -> tuple[str, list[dict]]:
-    """The text without long runs of repeated units, and the places of these runs."""
-    kept, removed, run, words = [], [], [], 0
-    at = 0
-
-    def close() -> None:
-        nonlocal run, words
-        if words >= min_words:
-            removed.append({"start": run[0][0], "length": run[-1][0] + len(run[-1][1]) - run[0][0],
-                            "kept_doc_id": next(r[2] for r in run if r[2] is not None)})
-        else:
-            kept.extend(r[1] for r in run)
-        run, words = [], 0
-
-    for n, unit in enumerate(_UNIT.findall(text)):
-        size = len(unit.split())
-        if n in repeats or run and size < UNIT_WORDS:
-            run.append((at, unit, repeats.get(n)))
-            words += size
-        else:
-            close()
-            kept.append(unit)
-        at += len(unit)
-    close()
-    return "".join(kept), removed
+            texts = _word_hashes(batch["text"].to_pylist())
+            for id_, places, words in zip(batch["id"].to_pylist(), batch["places"].to_pylist(), texts, strict=True):
+                hashes = shingle_hashes(words, size).view(np.int64)
+                places = [p for p in places if p < len(hashes)]
+                first = [max(0, p - min_words) for p in places]
+                around = [words[a:p + size + min_words].tobytes() for a, p in zip(first, places, strict=True)]
+                yield pa.record_batch({
+                    "digest": pa.array(hashes[np.array(places, np.int64)]), "kept": pa.array([id_] * len(places), pa.int64()),
+                    "kept_place": pa.array(places, pa.int32()), "first": pa.array(first, pa.int32()), "words": pa.array(around, pa.binary())})
+
+    return docs.select("id", "text", "places").mapInArrow(
+        look, "digest bigint, kept bigint, kept_place int, first int, words binary")
+
+
+def _cut_repeats(text: str, repeats: list, min_words: int) -> tuple[str, list[dict]]:
+    """The text without long repeated stretches, and the places of these."""
+    [words] = _word_hashes([text])
+    repeated, kept_in = np.zeros(len(words) + 2, np.int8), np.zeros(len(words), np.int64)
+    for r in repeats:
+        # Lay the surroundings of the earliest occurrence over this text.
+        other, start = np.frombuffer(r["words"], np.uint64), r["place"] - r["kept_place"] + r["first"]
+        low, high = max(0, start), min(len(words), start + len(other))
+        differ = low + np.flatnonzero(words[low:high] != other[low - start:max(low, high) - start])
+        at = np.searchsorted(differ, r["place"])
+        first, end = differ[at - 1] + 1 if at else low, differ[at] if at < len(differ) else high
+        if end - r["place"] >= min(ANCHOR_WORDS, min_words):
+            repeated[first + 1:end + 1] = 1
+            kept_in[first:end] = r["kept"]
+    starts = [0, *[m.start() for m in _WORD.finditer(text)][1:], len(text)]
+    turns = np.flatnonzero(np.diff(repeated)).tolist()
+    kept, removed, done = [], [], 0
+    for first, end in zip(turns[::2], turns[1::2], strict=True):
+        if end - first >= min_words:
+            kept.append(text[done:starts[first]])
+            done = starts[end]
+            removed.append({"start": starts[first], "length": done - starts[first], "kept_doc_id": int(kept_in[first])})
+    return "".join([*kept, text[done:]]), removed
 
 
 def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, id_column: str = "doc_id",
@@ -84,12 +109,14 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, id_
     """
     spark = docs.sparkSession
     slim = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    path = scratch_path(spark, "repeated-units")
-    _units(slim).groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("digest", "first").write.parquet(path)
+    path = scratch_path(spark, "repeated-anchors")
+    repeated = _anchors(slim, min_words).groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    places = repeated.where("n > 1").groupBy("first.id").agg(F.collect_list("first.place").alias("places"))
+    _surroundings(slim.join(places, "id"), min_words).groupBy("digest").agg(
+        F.min(F.struct("kept", "kept_place", "first", "words")).alias("earliest")).select("digest", "earliest.*").write.parquet(path)
     again = (
-        _units(slim).join(spark.read.parquet(path), "digest").where("id <> first.id or unit <> first.unit")
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("unit", F.col("first.id").alias("kept"))).alias("_repeats"))
+        _anchors(slim, min_words).join(spark.read.parquet(path), "digest").where("id <> kept or place <> kept_place")
+        .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("place", "kept", "kept_place", "first", "words")).alias("_repeats"))
     )
     name = docs.schema[text_column].name
 
@@ -97,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, id_
     def cut(text, repeats):
         if text is None or repeats is None:
             return None
-        return _cut_runs(text, {r["unit"]: r["kept"] for r in repeats}, min_words)
+        return _cut_repeats(text, sorted(repeats, key=lambda r: (r["place"], r["kept"])), min_words)
 
     joined = docs.join(again, docs[id_column].cast("bigint") == again["_id"], "left")
     done = joined.withColumn("_cut", cut(F.when(F.col("_repeats").isNotNull(), docs[name]), F.col("_repeats")))

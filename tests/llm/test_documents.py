@@ -120,6 +120,15 @@ def test_repeated_passages_go_and_short_formulas_stay(spark):
         assert passage in texts[k][cut["start"]:cut["start"] + cut["length"]] and cut["kept_doc_id"] == 1
 
 
+def test_repeated_passages_may_start_and_end_at_any_word(spark):
+    passage = " ".join(words(1, 20)) + ". " + " ".join(words(2, 31))
+    texts = {1: "Zero " + passage + " one two. Three.", 2: "Own start " + passage + " own end.",
+             3: "Mine " + passage + " one two. Short. Answer."}
+    found = {r["doc_id"]: r for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert {k: r["text"] for k, r in found.items()} == {1: texts[1], 2: "Own start own end.", 3: "Mine Short. Answer."}
+    assert [r["kept_doc_id"] for r in found[2]["removed"]] == [1]
+
+
 def test_benchmark_overlaps_survive_replaced_words(spark):
     item = words(5, 30)
     changed = [w if i % 11 != 5 else "replaced" for i, w in enumerate(item)]
