@@ -129,6 +129,13 @@ def test_repeated_passages_may_start_and_end_at_any_word(spark):
     assert [r["kept_doc_id"] for r in found[2]["removed"]] == [1]
 
 
+def test_short_sentences_of_its_own_stay_after_a_repeated_passage(spark):
+    passage = " ".join(words(1, 20)) + ". " + " ".join(words(2, 20)) + ". "
+    texts = {1: passage + "Other words follow here.", 2: passage + "Thin. By."}
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert found == {1: texts[1], 2: "Thin. By."}
+
+
 def test_benchmark_overlaps_survive_replaced_words(spark):
     item = words(5, 30)
     changed = [w if i % 11 != 5 else "replaced" for i, w in enumerate(item)]
