@@ -126,6 +126,8 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, id_
             return None
         return _cut_repeats(text, sorted(repeats, key=lambda r: (r["place"], r["kept"])), min_words)
 
+    cut = cut.asNondeterministic()  # or Spark runs it again for each use of its result
+
     joined = docs.join(again, docs[id_column].cast("bigint") == again["_id"], "left")
     done = joined.withColumn("_cut", cut(F.when(F.col("_repeats").isNotNull(), docs[name]), F.col("_repeats")))
     return done.select(
