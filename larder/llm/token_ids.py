@@ -36,14 +36,14 @@ def tokenizer_path(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level BPE writes for each byte: printable ones stay, others follow from 256."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [byte for byte in range(256) if byte not in printable]
     return {byte: chr(256 + n) for n, byte in enumerate(others)}
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 _MARKS = string.punctuation
 
 
