@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from larder.llm.word_hashes import string_parts
 
-SLICE_BYTES = 8 << 20  # texts cut together; one longer text is a slice of its own
+SLICE_BYTES = 8 << 20
 
 _BLANK = 0x20
 # First bytes of characters that are not white space: printable ASCII, and the lead bytes
@@ -23,20 +23,22 @@ _LETTER_STARTS[0xC3:0xF5] = True
 _LETTER_STARTS[[0xE1, 0xE2, 0xE3]] = False
 
 
-def text_pieces(texts: pa.Array, never_before: bytes = b"") -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+def text_pieces(texts: pa.Array, never_before: bytes = b"",
+                slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """Yield (first row, distinct pieces, index, bounds) for successive slices of a string column.
 
     A piece starts at the start of a text, or at a single blank that stands between
     other characters.  Row ``first row + i`` is ``pieces[index[bounds[i]:bounds[i + 1]]]``
     joined.  No cut is made before a blank that one of the bytes ``never_before`` follows.
-    Null and empty texts have no pieces.
+    Null and empty texts have no pieces.  A slice takes whole texts of up to
+    ``slice_bytes`` together, or one longer text.
     """
     data, offsets = string_parts(texts)
     starts_letter = _LETTER_STARTS.copy()
     starts_letter[list(never_before)] = False
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1)
         part, edges = data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         cut = np.zeros(len(part) + 1, bool)
         blank = part == _BLANK

@@ -28,7 +28,9 @@ from larder.llm.text_pieces import text_pieces
 from larder.llm.token_ids import byte_letters, tokenizer_path
 from larder.session import scratch_path
 
-REMEMBERED_PIECES = 200_000  # up to twice as many stay in memory: about 100 MB in each Python worker
+REMEMBERED_PIECES = 100_000  # up to twice as many stay in memory: about 60 MB in each Python worker
+ENCODED_AT_ONCE = 2000  # pieces; the library's results take about a kilobyte each
+SLICE_BYTES = 1 << 20  # of texts aligned together, which take about 50 times as much memory
 
 
 class ByteLevelSide:
@@ -43,7 +45,8 @@ class ByteLevelSide:
             self.token_bytes[id_] = bytes(bytes_of.get(ord(letter), ord(letter) & 255) for letter in token)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [found.ids for k in range(0, len(pieces), ENCODED_AT_ONCE)
+                for found in self._tokenizer.encode_batch_fast(pieces[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
 
 
 class PieceSide:
@@ -128,7 +131,7 @@ class Aligner:
         self._lengths = [np.array(list(map(len, side)), np.int64) for side in tokens]
         # Every id as text, followed by each sign that can stand after it.
         self._signs = [",", "|", ";", ""]
-        self._names = [pa.array([f"{id_}{sign}" for id_ in range(n) for sign in self._signs], pa.large_string()) for n in self.sizes]
+        self._names = pa.array([f"{id_}{sign}" for n in self.sizes for id_ in range(n) for sign in self._signs], pa.large_string())
         self._known: dict[str, tuple[bytes, bytes, bool]] = {}
         self._known_before: dict[str, tuple[bytes, bytes, bool]] = {}
 
@@ -163,7 +166,7 @@ class Aligner:
         exactly by both tokenizers has no tokens and the digest ''.
         """
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
-        for _, pieces, index, bounds in text_pieces(pc.fill_null(spaced, "")):
+        for _, pieces, index, bounds in text_pieces(pc.fill_null(spaced, ""), slice_bytes=SLICE_BYTES):
             a, b, exact = zip(*self._encode(pieces.to_pylist()), strict=True) if len(pieces) else ((), (), ())
             text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             usable = np.ones(len(bounds) - 1, bool)
@@ -192,11 +195,10 @@ class Aligner:
         before_b = np.concatenate([[0], cut_b + 1])
         place_a = np.arange(len(a)) + before_b[group_a]
         place_b = np.arange(len(b)) + cut_a[group_b] + 1
-        names = pa.chunked_array([self._names[0], self._names[1]]).combine_chunks()
         order = np.empty(len(a) + len(b), np.int64)
         order[place_a] = a.astype(np.int64) * len(self._signs) + signs[0]
-        order[place_b] = b.astype(np.int64) * len(self._signs) + signs[1] + len(self._names[0])
-        _, offsets, data = names.take(pa.array(order)).buffers()
+        order[place_b] = b.astype(np.int64) * len(self._signs) + signs[1] + self.sizes[0] * len(self._signs)
+        _, offsets, data = self._names.take(pa.array(order)).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], last_a + last_b])]
         data = memoryview(data)
         digests = [hashlib.sha256(data[s:e]).hexdigest() if e > s else "" for s, e in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
