@@ -11,10 +11,11 @@ run.  The second time, only the runs that survived are counted, exactly and by t
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ TOP = 2000
 SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
-SLICE_BYTES = 4 << 20  # texts split into words together; one longer text is a slice of its own
-SENT_KEYS = 4 << 20  # numbers that a task holds before it sends them
-SENT_RUNS = 300_000  # counted runs that a task holds before it sends them
+SLICE_BYTES = 2 << 20  # texts split into words together; one longer text is a slice of its own
+SENT_KEYS = 3 << 20  # numbers that a task holds before it sends them
+SENT_RUNS = 500_000  # counted runs that a task holds before it sends them
 MAP_BITS = 28  # of the map of surviving numbers: 32 MB, whatever the corpus
 
 _BLANK, _BREAK = 1, 2
@@ -138,10 +139,62 @@ class Summary:
         return self.keys[self.counts + self.lowered >= self.min_count]
 
 
+class Counters:
+    """Exact counts of hashed runs of words, with the language and words of each."""
+
+    def __init__(self):
+        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.langs, self.phrases = pa.array([], pa.string()), pa.array([], pa.string())
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def add(self, hashes: np.ndarray, first: np.ndarray, n: int, name: Callable[[int, int], tuple[str, str]]) -> None:
+        """Count runs of n words, and name those that are new by their first words."""
+        keys, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+        place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self) - 1))
+        known = self.keys[place] == keys if len(self) else np.zeros(len(keys), bool)
+        self.counts[place[known]] += counts[known]
+        new = ~known
+        if new.any():
+            langs, phrases = zip(*(name(i, n) for i in first[at[new]].tolist()), strict=True)
+            self.merge(keys[new].view(np.int64), counts[new], pa.array(langs, pa.string()), pa.array(phrases, pa.string()))
+
+    def merge(self, keys: pa.Array, counts: pa.Array, langs: pa.Array, phrases: pa.Array) -> None:
+        """Add counts that ascend by key, as unsigned numbers."""
+        keys = np.concatenate([self.keys, np.asarray(keys).view(np.uint64)])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        self.keys = keys[first]
+        self.counts = np.add.reduceat(np.concatenate([self.counts, np.asarray(counts)])[order], first) if len(first) else self.counts
+        chosen = pa.array(order[first])
+        self.langs, self.phrases = (pa.concat_arrays([own, more]).take(chosen) for own, more in ((self.langs, langs), (self.phrases, phrases)))
+
+    def by_range(self, bits: int) -> pa.RecordBatch:
+        """One row for each of the 2**bits ranges of keys."""
+        ranges = 1 << bits
+        bounds = np.concatenate([np.searchsorted(self.keys, np.arange(ranges, dtype=np.uint64) << np.uint64(64 - bits)), [len(self)]])
+        columns = {"keys": pa.array(self.keys.view(np.int64)), "counts": pa.array(self.counts), "langs": self.langs, "phrases": self.phrases}
+        lists = {name: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values) for name, values in columns.items()}
+        return pa.record_batch({"range": pa.array(range(ranges), pa.int32())} | lists)
+
+    def frequent(self, min_count: int) -> pa.RecordBatch:
+        """The runs with ``min_count`` occurrences, and the languages' totals."""
+        chosen = pa.array((self.counts >= min_count) | pc.equal(self.phrases, "").to_numpy(zero_copy_only=False))
+        return pa.record_batch({"lang": self.langs.filter(chosen), "phrase": self.phrases.filter(chosen),
+                                "n": pa.array(self.counts).filter(chosen)})
+
+
+def _range_bits(spark: SparkSession) -> int:
+    """Hashes are dealt to 2**bits tasks, at least as many as Spark shuffles to."""
+    return max(4, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
+
 def _frequent_map(docs: DataFrame, min_count: int, max_words: int) -> np.ndarray:
     """A bit for every 28-bit start of a hash: set wherever a run of words occurs ``min_count`` times."""
     spark = docs.sparkSession
-    bits = max(4, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = _range_bits(spark)
     ranges = 1 << bits
     # A word takes two bytes or more with what follows it, and starts at most one run of each length.
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0] or 0
@@ -202,43 +255,37 @@ def frequent_runs(docs: DataFrame, *, min_count: int = MIN_COUNT, max_words: int
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(_frequent_map(docs, min_count, max_words))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
-        counts: dict[int, int] = {}
-        spelt: dict[int, tuple[str, str]] = {}
-
-        def send() -> pa.RecordBatch:
-            languages, phrases = zip(*map(spelt.__getitem__, counts), strict=True)
-            return pa.record_batch({"lang": pa.array(languages, pa.string()), "phrase": pa.array(phrases, pa.string()),
-                                    "n": pa.array(counts.values(), pa.int64())})
+    bits = _range_bits(spark)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counters()
         for batch in batches:
             languages = batch["lang"]
             for row, words in _word_slices(batch):
+                def name(first: int, n: int, row: int = row, words: Words = words, languages: pa.Array = languages) -> tuple[str, str]:
+                    return languages[row + int(words.text[first])].as_py(), words.spell(first, n) if n else ""
+
+                held.add(words.seeds[words.text], np.arange(len(words.text)), 0, name)
                 for n in range(1, max_words + 1):
                     first, hashes = words.runs(n)
                     place = hashes >> np.uint64(64 - MAP_BITS)
-                    kept = np.flatnonzero(frequent[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1)
-                    found, at, times = np.unique(hashes[kept], return_index=True, return_counts=True)
-                    for key, i, more in zip(found.tolist(), first[kept[at]].tolist(), times.tolist(), strict=True):
-                        if key in counts:
-                            counts[key] += more
-                        else:
-                            counts[key] = more
-                            spelt[key] = languages[row + int(words.text[i])].as_py(), words.spell(i, n)
-                seeds, at, times = np.unique(words.seeds[words.text], return_index=True, return_counts=True)
-                for seed, i, more in zip(seeds.tolist(), at.tolist(), times.tolist(), strict=True):
-                    counts[-1 - seed] = counts.get(-1 - seed, 0) + more
-                    spelt[-1 - seed] = languages[row + int(words.text[i])].as_py(), ""
-                if len(counts) > SENT_RUNS:
-                    yield send()
-                    counts.clear()
-                    spelt.clear()
-        if counts:
-            yield send()
+                    kept = shared.value[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1 == 1
+                    held.add(hashes[kept], first[kept], n, name)
+                if len(held) > SENT_RUNS:
+                    yield held.by_range(bits)
+                    held = Counters()
+        if len(held):
+            yield held.by_range(bits)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counters()
+        for batch in batches:
+            for row in range(len(batch)):
+                held.merge(*(batch[name][row].values for name in ("keys", "counts", "langs", "phrases")))
+        yield held.frequent(min_count)
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    sent = docs.mapInArrow(count, "range int, keys array<bigint>, counts array<bigint>, langs array<string>, phrases array<string>")
+    return sent.repartitionById(1 << bits, "range").mapInArrow(total, "lang string, phrase string, n bigint")
 
 
 def mine_phrases(docs: DataFrame, *, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, covered: int = COVERED, top: int = TOP,
