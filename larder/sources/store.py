@@ -8,6 +8,7 @@ never overwrites the version it reads.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -71,14 +72,58 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, without its end; only that line is read."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+RELEASES = "releases"
+
+
+def release_together(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Make stored tables (name -> path) the visible ones under ``root``, all at once.
+
+    The names and paths go into one small file that appears by a rename, so a reader
+    sees all of the previous tables or all of the new ones, never a mix.  Tables that
+    ``tables`` does not name keep their paths.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+    fs, draft = _fs(spark, f"{root}/{RELEASES}/_{name}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(released_tables(spark, root) | tables).encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, f"{root}/{RELEASES}/{name}")[1]):
+        raise RuntimeError(f"the release of {sorted(tables)} under {root} could not be made visible")
+
+
+def released_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name -> path of the tables visible under ``root``."""
+    releases = [f for f in list_files(spark, f"{root}/{RELEASES}", ".json") if not f.rsplit("/", 1)[-1].startswith("_")]
+    return json.loads(first_line(spark, releases[-1])) if releases else {}
+
+
+def read_released(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    path = released_tables(spark, root).get(name)
+    return spark.read.parquet(path) if path else None
+
+
 def publish_version(df: DataFrame, root: str, layout_by: list[str] | None = None,
-                    bloom_columns: list[str] | None = None, sort_by: list[str] | None = None) -> str:
+                    bloom_columns: list[str] | None = None, sort_by: list[str] | None = None,
+                    partition_by: str | None = None) -> str:
     """Write ``df`` as a new committed version under ``root`` and return its path.
 
     ``layout_by`` range-partitions and sorts the rows on those columns so that
     Parquet min/max statistics let key lookups skip most files and row groups.
     ``sort_by`` only sorts within the existing partitions (no extra shuffle),
-    for results that are already partitioned by those columns.
+    for results that are already partitioned by those columns.  ``partition_by``
+    gives every value of a column a folder of its own; name it first in
+    ``layout_by``, so that a task writes into few folders.
     """
     out = df
     if layout_by:
@@ -88,6 +133,8 @@ def publish_version(df: DataFrame, root: str, layout_by: list[str] | None = None
     writer = out.write.mode("errorifexists")
     for c in bloom_columns or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     path = new_version_path(root)
     writer.parquet(path)
     return path
