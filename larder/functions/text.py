@@ -43,3 +43,14 @@ def local_and_clean(df: DataFrame, columns: dict[str, tuple[str, str]]) -> list[
         out.append(F.col(source).alias(local_name))
         out.append(transliterate(source).alias(clean_name))
     return out
+
+
+def plain_words(col: Column | str) -> Column:
+    """The words of a text without case, accents and marks, in written order; null stays null.
+
+    The text is lower-cased and transliterated; then all but letters, digits (of any
+    script) and white space goes.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    bare = F.regexp_replace(transliterate(F.lower(c)), r"(?U)[^\p{L}\p{Nd}\s]", "")
+    return F.filter(F.split(bare, r"(?U)\s+"), lambda word: word != "")

@@ -599,9 +599,7 @@ TABLE_PREVIEW = PRELUDE + """
 SELECT * EXCLUDE (uploaded_at) FROM c_orders ORDER BY order_id LIMIT 5
 """
 
-STREAM_ORDER_HISTORY = f"""
-SELECT order_id, valid_from, valid_to, updated_at, shipped_date, freight, scd_id FROM ({HISTORY_ORDERS})
-"""
+STREAM_ORDER_HISTORY = HISTORY_ORDERS
 
 STREAM_SALES_FACT = FCT_SALES
 

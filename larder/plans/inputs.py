@@ -7,12 +7,14 @@ that cost a job to build (the numbered customers) are built once per instance.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.history import build_history
 from larder.plans import marts, staging
 from larder.session import checkpoint_root
-from larder.sources.raw import TABLE_KEYS, latest_rows, read_raw
+from larder.sources.raw import TABLE_KEYS, latest_rows, read_raw, rows_until
 
 HISTORY_ID = {"order_details": "id"}
 
@@ -25,13 +27,15 @@ class RawWarehouse:
     session's checkpoint folder the first time they are needed, so a job that
     runs many checks over them reads them back instead of recomputing scans
     and shuffles for every check.  A reliable checkpoint also cuts the lineage,
-    so a lost executor costs a re-read, not a recomputation.
+    so a lost executor costs a re-read, not a recomputation.  With ``until``, only
+    loads up to that instant count, as if the later ones had not arrived.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, reuse: bool | set[str] = False):
+    def __init__(self, spark: SparkSession, raw_dir: str, reuse: bool | set[str] = False, until: dt.datetime | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.reuse = reuse
+        self.until = until
         self._memo: dict[str, DataFrame] = {}
 
     def _cached(self, name, build, shared: bool = False):
@@ -44,7 +48,8 @@ class RawWarehouse:
         return self._memo[name]
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, table)
+        rows = read_raw(self.spark, self.raw_dir, table)
+        return rows if self.until is None else rows_until(rows, self.until)
 
     def current(self, table: str) -> DataFrame:
         """Per key, the row of the latest load; exact repeats once."""

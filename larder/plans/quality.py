@@ -256,6 +256,9 @@ def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _value_text(col: str, kind: str):
     if kind == "timestamp":
         return F.date_format(F.col(col), "yyyy-MM-dd HH:mm:ss")
+    if kind == "fraction":  # never in scientific notation; a few digits more than any double needs near 1
+        plain = F.col(col).try_cast("decimal(38,18)").cast("string")
+        return F.coalesce(F.regexp_replace(plain, r"(\.\d+?)0*$", "$1"), F.col(col).cast("string"))
     return F.col(col).cast("string")
 
 
@@ -269,7 +272,7 @@ def out_of_range_values(spark: SparkSession, raw_dir: str) -> DataFrame:
                           ~F.col(col).cast("date").between(F.lit(_d(lo)), F.lit(_d(hi)))))
     for table, cols in NUMBER_RANGES.items():
         for col, (lo, hi) in cols.items():
-            specs.append((table, col, "number", ~F.col(col).between(lo, hi)))
+            specs.append((table, col, "fraction", ~F.col(col).between(lo, hi)))
     for table, cols in ACCEPTED_VALUES.items():
         for col, values in cols.items():
             specs.append((table, col, "number", ~F.col(col).isin(values)))

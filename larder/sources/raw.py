@@ -7,9 +7,13 @@ is its row from the latest load.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions import ntz_literal
+
 LOAD_COLUMN = "uploaded_at"
 
 # Natural key of every raw table.
@@ -53,5 +57,10 @@ def latest_rows(df: DataFrame, keys: list[str], load_col: str = LOAD_COLUMN) ->
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def rows_until(df: DataFrame, instant: dt.datetime, load_col: str = LOAD_COLUMN) -> DataFrame:
+    """Only the rows that were loaded by an instant, that instant included."""
+    return df.where(F.col(load_col) <= ntz_literal(instant))
+
+
 def current_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     return latest_rows(read_raw(spark, base, table), TABLE_KEYS[table])

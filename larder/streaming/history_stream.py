@@ -50,4 +50,4 @@ def stream_order_history(spark: SparkSession, raw_dir: str, state_root: str | No
     maintain_history(raw_stream(spark, raw_dir, "order_headers"), TABLE_KEYS["order_headers"],
                      state_root, checkpoint, range_width=HISTORY_RANGE)
     history = read_ranged_history(spark, state_root)
-    return history.select("order_id", "valid_from", "valid_to", "updated_at", "shipped_date", "freight", "scd_id")
+    return history.drop(RANGE_COLUMN)

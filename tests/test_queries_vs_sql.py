@@ -2,7 +2,7 @@
 
 import pytest
 
-from larder.plans import analytics, core_jobs, duckdb_sql, history_reports, quality
+from larder.plans import analytics, changes, core_jobs, duckdb_sql, history_reports, published_sales, quality, quarantine
 from larder.streaming import feed_quality, history_stream, line_streams
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -83,6 +83,14 @@ CASES = {
     "stream_daily_revenue_by_country": (line_streams.stream_daily_revenue_by_country,
                                         duckdb_sql.STREAM_DAILY_REVENUE_BY_COUNTRY),
     "stream_dedup_order_lines": (line_streams.stream_dedup_order_lines, duckdb_sql.STREAM_DEDUP_ORDER_LINES),
+    "monthly_revenue_restatement": (changes.monthly_revenue_restatement, changes.MONTHLY_REVENUE_RESTATEMENT),
+    "cohort_revenue_gap": (changes.cohort_revenue_gap, changes.COHORT_REVENUE_GAP.format(
+        fct_sales=duckdb_sql.FCT_SALES, dim_customer=duckdb_sql.DIM_CUSTOMER)),
+    "publish_sales_by_month": (published_sales.publish_sales_by_month, published_sales.SALES_BY_MONTH.format(fct_sales=duckdb_sql.FCT_SALES)),
+    "quarantine_invalid_rows": (quarantine.quarantine_invalid_rows, quarantine.QUARANTINE_INVALID_ROWS.format(
+        null_required_columns=duckdb_sql.NULL_REQUIRED_COLUMNS, orphan_references=duckdb_sql.ORPHAN_REFERENCES,
+        out_of_range_values=duckdb_sql.OUT_OF_RANGE_VALUES, order_date_sequence_violations=duckdb_sql.ORDER_DATE_SEQUENCE_VIOLATIONS,
+        encoding_errors=duckdb_sql.ENCODING_ERRORS)),
     "load_quality_by_batch": (feed_quality.load_quality_by_batch, duckdb_sql.LOAD_QUALITY_BY_BATCH),
 }
 
