@@ -25,7 +25,7 @@ STATES = 8
 TABLE_BITS = 18
 CHARACTERS = 4  # bytes taken from each end of a word
 THRESHOLD = 0.3
-WINDOWS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 1024
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ class ToxicityNetwork:
         x = np.stack([odds[place[..., k], k] for k in range(3)] + [np.ones(at.shape, np.float32)], axis=2)
         return x * there[..., None], there.astype(np.float32)
 
-    def _read(self, x: np.ndarray, side: str) -> tuple[np.ndarray, list]:
+    def _read(self, x: np.ndarray, side: str, learn: bool) -> tuple[np.ndarray, list]:
         w, n = self.weights, STATES
         given = x @ w[f"{side}_in"] + w[f"{side}_bias"]
         h, states, steps = np.zeros((x.shape[1], n), np.float32), np.empty((*x.shape[:2], n), np.float32), []
@@ -77,14 +77,16 @@ class ToxicityNetwork:
             gates = _sigmoid(given[t, :, :2 * n] + own[:, :2 * n])
             update, reset = gates[:, :n], gates[:, n:]
             new = np.tanh(given[t, :, 2 * n:] + reset * own[:, 2 * n:])
-            steps.append((t, h, own, update, reset, new))
+            if learn:
+                steps.append((t, h, own, update, reset, new))
             h = update * h + (1 - update) * new
             states[t] = h
         return states, steps
 
-    def logits(self, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def logits(self, x: np.ndarray, there: np.ndarray, learn: bool = True) -> tuple[np.ndarray, tuple]:
+        """Each window's logit, and what ``gradients`` needs if the network is to ``learn`` from it."""
         w = self.weights
-        (forth, f_steps), (back, b_steps) = self._read(x, "f"), self._read(x, "b")
+        (forth, f_steps), (back, b_steps) = self._read(x, "f", learn), self._read(x, "b", learn)
         states = np.concatenate([forth, back], axis=2)
         weight = np.exp(np.clip(states @ w["attention"], -20, 20)) * there + 1e-9
         weight /= weight.sum(axis=0)
@@ -124,7 +126,7 @@ class ToxicityNetwork:
             row, first = windows(np.diff(bounds))
             for a in range(0, len(row), WINDOWS_AT_ONCE):
                 part = slice(a, a + WINDOWS_AT_ONCE)
-                logits, _ = self.logits(*self.inputs(codes, bounds, row[part], first[part]))
+                logits, _ = self.logits(*self.inputs(codes, bounds, row[part], first[part]), learn=False)
                 np.maximum.at(found, start + row[part], _sigmoid(logits))
         return found
 
@@ -187,22 +189,29 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> ToxicityNetwork | None:
+    """A network trained on labelled documents (doc_id, text and doc_id, toxic); none without any.
+
+    Up to ``training_texts`` labelled texts are drawn by hash, none of them held out.
+    """
+    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
+    share = min(1.0, training_texts / max(1, usable.count()))
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").orderBy("doc_id").toArrow()  # bounded
+    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)) if len(sample) else None
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, *, training_texts: int = TRAINING_TEXTS) -> DataFrame:
     """Score all documents (doc_id, text), learning from the labels (doc_id, toxic).
 
-    Up to ``training_texts`` labelled texts are drawn by hash for training, none of
-    them held out.  Null and empty texts are scored as a window without words, and
-    rows without a usable label are scored like all others.  Without any training
-    text nothing is known and every score is that of an untrained network's prior, 0.
+    Null and empty texts are scored as a window without words, and rows without a usable
+    label are scored like all others.  Without any training text nothing is known and
+    every score is that of an untrained network's prior, 0.  No documents give no rows.
 
     Result: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.3).
     """
     docs = docs.select("doc_id", "text")
-    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
-    share = min(1.0, training_texts / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    sample = docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").orderBy("doc_id").toArrow()  # bounded
-    network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)) if len(sample) else None
+    network = fit_toxicity(docs, labels, training_texts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,6 +223,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, training_texts: int =
     return docs.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, score double, predicted int")
 
 
+def without_toxic_documents(docs: DataFrame, labels: DataFrame, *, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """The documents that the network accepts, with all their columns, in one pass over them."""
+    network = fit_toxicity(docs, labels, training_texts)
+    if network is None:
+        return docs
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(network.scores(batch["text"]) < THRESHOLD))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of ``documents``, learned from ``labels``."""
     return score_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
