@@ -14,14 +14,13 @@ from larder.llm.decontamination import benchmark_overlaps
 from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.packing import pack_documents
 from larder.llm.repeated_passages import remove_repeated_passages
-from larder.llm.toxicity import score_toxicity
+from larder.llm.toxicity import without_toxic_documents
 from larder.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity network rejects."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_toxic_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand in an earlier document; drop texts of which nothing is left."""
+    """Cut lines and passages that stand in an earlier document; drop texts of which nothing is left.
+
+    The number of characters in the column ``n_chars`` follows the text.
+    """
     cut = remove_repeated_passages(docs).where(
         (F.size("removed") == 0) | (F.length(F.trim(F.coalesce("text", F.lit("")))) > 0))
     return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.char_length("text")).otherwise(
