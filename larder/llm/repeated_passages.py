@@ -13,6 +13,7 @@ more that is equal word by word in that one document.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -55,7 +56,8 @@ def _line_hashes(text: str, words: np.ndarray, min_words: int) -> tuple[list[int
         if size >= min_words:
             places.append(place)
             sizes.append(size)
-            digests.append(int(shingle_hashes(words[place:place + size], size).view(np.int64)[0]))
+            digest = hashlib.blake2b(words[place:place + size].tobytes(), digest_size=8).digest()
+            digests.append(int.from_bytes(digest, "little", signed=True))
         place += size
     return places, sizes, digests
 
@@ -171,7 +173,8 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, min
         return spark.read.schema(df.schema).parquet(path)
 
     units = stored(_units(slim, min_words, min_line_words), "repeated-units")
-    earliest = units.groupBy("digest", "words").agg(F.min(F.struct("id", "place")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join below is between two plain shuffles, of which Spark can split a digest with very many places.
+    earliest = stored(units.groupBy("digest", "words").agg(F.min(F.struct("id", "place")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1"), "earliest")
     found = stored(units.join(earliest.select("digest", "words", F.col("e.id").alias("kept"), F.col("e.place").alias("kept_place")), ["digest", "words"])
                    .where("id <> kept or place <> kept_place").select("id", "place", "words", "kept", "kept_place"), "repeats")
 
