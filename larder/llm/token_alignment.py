@@ -28,9 +28,10 @@ from larder.llm.text_pieces import text_pieces
 from larder.llm.token_ids import byte_letters, tokenizer_path
 from larder.session import scratch_path
 
-REMEMBERED_PIECES = 100_000  # up to twice as many stay in memory: about 60 MB in each Python worker
+REMEMBERED_PIECES = 50_000  # up to twice as many stay in memory: about 30 MB in each Python worker
+ROWS_AT_ONCE = 500  # texts taken from a batch together
 ENCODED_AT_ONCE = 2000  # pieces; the library's results take about a kilobyte each
-SLICE_BYTES = 1 << 20  # of texts aligned together, which take about 50 times as much memory
+SLICE_BYTES = 1 << 19  # of texts aligned together, which take about 50 times as much memory
 
 
 class ByteLevelSide:
@@ -239,7 +240,7 @@ def align_tokenizers(docs: DataFrame, *, tokenizer_a: str | None = None, tokeniz
     id_type = slim.schema["id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS_AT_ONCE) for whole in batches for k in range(0, len(whole), ROWS_AT_ONCE)):
             row = 0
             for n_a, n_b, links, bounds, digests in aligner(*paths).align(batch["text"]):
                 yield pa.record_batch({
