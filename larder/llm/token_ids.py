@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -52,8 +53,10 @@ class TokenIds:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._model = self._tokenizer.model
+        # A text that names an added token is encoded whole: the library gives the name that token's id.
+        names = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = "|".join([_UNEVEN_BLANKS, *names])
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._seen: dict[str, bytes] = {}
         self._seen_before: dict[str, bytes] = {}
@@ -104,7 +107,7 @@ class TokenIds:
             row = end
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        uneven = pc.match_substring_regex(texts, _UNEVEN_BLANKS)
+        uneven = pc.match_substring_regex(texts, self._uncut)
         even = pc.if_else(uneven, "", texts)
         pieces = pc.split_pattern(even, " ")
         starts = np.asarray(pieces.offsets).astype(np.int64)
@@ -117,7 +120,8 @@ class TokenIds:
         # The first piece of a text has no blank before it; uneven texts are encoded whole.
         firsts = pc.if_else(uneven, texts, pc.list_element(pieces, 0)).to_pylist()
         index[starts[:-1]] = np.arange(len(known), len(known) + len(firsts))
-        known += [(self._piece if len(first) < 100 else self._whole)(first) if first else b"" for first in firsts]
+        known += [(self._whole if whole or len(first) >= 100 else self._piece)(first) if first else b""
+                  for first, whole in zip(firsts, uneven.to_pylist(), strict=True)]
 
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         flat = np.frombuffer(b"".join(known), np.uint32)

@@ -18,7 +18,6 @@ DOCS = "doc_id bigint, text string, ids int"
 
 def expected_ids(text, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
