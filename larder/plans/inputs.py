@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.history import build_history
 from larder.plans import marts, staging
-from larder.session import checkpoint_root
+from larder.session import scratch_path
 from larder.sources.raw import TABLE_KEYS, latest_rows, read_raw, rows_until
 
 HISTORY_ID = {"order_details": "id"}
@@ -26,8 +26,8 @@ class RawWarehouse:
     current rows (``current:<table>``) and the marts are written once to the
     session's checkpoint folder the first time they are needed, so a job that
     runs many checks over them reads them back instead of recomputing scans
-    and shuffles for every check.  A reliable checkpoint also cuts the lineage,
-    so a lost executor costs a re-read, not a recomputation.  With ``until``, only
+    and shuffles for every check.  They are Parquet, so each check loads only its
+    columns, and a lost executor costs a re-read, not a recomputation.  With ``until``, only
     loads up to that instant count, as if the later ones had not arrived.
     """
 
@@ -42,8 +42,9 @@ class RawWarehouse:
         if name not in self._memo:
             df = build()
             if shared and (self.reuse is True or (self.reuse and name in self.reuse)):
-                checkpoint_root(self.spark)
-                df = df.checkpoint(eager=True)
+                path = scratch_path(self.spark, name.replace(":", "-"))
+                df.write.parquet(path)
+                df = self.spark.read.parquet(path)
             self._memo[name] = df
         return self._memo[name]
 

@@ -67,10 +67,14 @@ def fct_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
     ``lines``, ``orders``, ``products`` and ``categories`` are the staging
     models (stg_order_details, stg_orders, stg_products, stg_categories).
     """
-    base = enrich_order_lines(lines, orders, products, categories)
+    return sales_with_first_orders(enrich_order_lines(lines, orders, products, categories))
+
+
+def sales_with_first_orders(lines: DataFrame) -> DataFrame:
+    """The fact's rows from enriched order lines: customer timing and revenue at both prices."""
     # A plain key, unique on the right: reports that don't read the first order's date
     # then run without this join, so Spark reads the lines and orders once.
-    base = base.withColumn("_customer", F.coalesce("customer_id", F.lit("\0")))
+    base = lines.withColumn("_customer", F.coalesce("customer_id", F.lit("\0")))
     joined = base.join(first_order_dates(base, "_customer"), "_customer", "left")
     return joined.select(
         "order_id", "product_id", "category_name", "customer_id", "customer_company_name_cleaned",

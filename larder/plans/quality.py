@@ -208,8 +208,8 @@ def mart_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_grid_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row when the cohort grid's size differs from countries x months, none otherwise."""
-    w = RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer", "dim_monthly_cohorts:True"})
-    exp, act = expected_grid_rows(w.dim_customer(), w.fct_sales()), actual_grid_rows(w.dim_monthly_cohorts())
+    w = RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer"})
+    exp, act = expected_grid_rows(w.dim_customer(), w.fct_sales()), actual_grid_rows(w.dim_monthly_cohorts(with_member_ids=False))
     return (spark.range(1)
             .select(exp.alias("expected_rows"), act.alias("actual_rows"))
             .where(F.col("expected_rows") != F.col("actual_rows")))

@@ -38,6 +38,7 @@ def stream_dedup_order_lines(spark: SparkSession, raw_dir: str, sink: str | None
 
 
 ORDER_RANGE = 1_000_000  # order ids per state range
+NO_RANGE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without an order id
 
 
 def order_range(width: int = ORDER_RANGE) -> F.Column:
@@ -45,27 +46,27 @@ def order_range(width: int = ORDER_RANGE) -> F.Column:
     return F.floor(F.col("order_id") / F.lit(width)).cast("bigint")
 
 
-def upsert_latest(state_root: str, batch: DataFrame, keys: list[str], width: int = ORDER_RANGE) -> None:
+def upsert_latest(state_root: str, batch: DataFrame, keys: list[str], width: int = ORDER_RANGE) -> set[str]:
     """Fold a batch into the latest-row-per-key state, rewriting only the order-id ranges it touches.
 
     The touched range numbers (a handful of values) are the only thing brought
     to the driver; each touched range is read from its newest generation,
     merged with the batch and published in one new committed generation.
+    Returns the touched ranges.
     """
-    spark = batch.sparkSession
     ranged = batch.withColumn("_range", order_range(width))
-    touched = {str(r[0]) for r in ranged.select("_range").distinct().collect()}
-    current = store.latest_partition_paths(spark, state_root, "_range")
-    paths = [current[t] for t in sorted(touched) if t in current]
-    rows = ranged
-    if paths:
-        previous = spark.read.schema(batch.schema).parquet(*paths).withColumn("_range", order_range(width))
-        rows = previous.unionByName(ranged)
+    touched = {NO_RANGE if r[0] is None else str(r[0]) for r in ranged.select("_range").distinct().collect()}
+    previous = read_state(batch.sparkSession, state_root, batch.schema, touched)
+    rows = ranged if previous is None else previous.withColumn("_range", order_range(width)).unionByName(ranged)
     store.publish_partitions(latest_rows(rows, keys), state_root, "_range", keys)
+    return touched
 
 
-def read_state(spark: SparkSession, state_root: str, schema) -> DataFrame | None:
-    return store.read_latest_partitions(spark, state_root, "_range", schema)
+def read_state(spark: SparkSession, state_root: str, schema, ranges: set[str] | None = None) -> DataFrame | None:
+    """The current content of all order-id ranges or of some; None while they hold nothing."""
+    current = store.latest_partition_paths(spark, state_root, "_range")
+    paths = [path for name, path in sorted(current.items()) if ranges is None or name in ranges]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
 def daily_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -94,65 +95,42 @@ def stream_daily_revenue_by_country(spark: SparkSession, raw_dir: str, state_roo
     return daily_revenue(read_state(spark, state_root, stream.schema), orders)
 
 
-def refresh_fact(spark: SparkSession, fact_root: str, lines_root: str, orders_root: str,
-                 products: DataFrame, categories: DataFrame, touched_orders: DataFrame,
-                 schemas: dict) -> None:
-    """Recompute the fact rows of every customer touched by a batch and publish a new version.
+def refresh_fact(spark: SparkSession, roots: dict[str, str], schemas: dict, ranges: set[str], products: DataFrame,
+                 categories: DataFrame) -> None:
+    """Join the current lines and orders of some order-id ranges again and publish them.
 
-    A customer's first-order date depends on all its lines, so all lines of a
-    touched customer are rebuilt; every other row is carried over unchanged.
-    Lines whose order has not landed yet sit in the null-customer group and
-    are rebuilt when it is touched.
+    A line and its order share a range, so no other row can change.
     """
-    lines = read_state(spark, lines_root, schemas["order_details"])
-    orders = read_state(spark, orders_root, schemas["order_headers"])
-    previous = store.read_latest(spark, fact_root)
+    lines = read_state(spark, roots["order_details"], schemas["order_details"], ranges)
     if lines is None:
         return
-    stg_lines = staging.stg_order_details(lines)
-    if orders is None:
-        stg_orders = spark.createDataFrame([], ORDER_COLUMNS)
-    else:
-        stg_orders = staging.stg_orders(orders)
-    touched_customers = (touched_orders.join(stg_orders.select("order_id", "customer_id"), "order_id", "left")
-                         .select("customer_id").distinct())
-    affected_orders = stg_orders.join(touched_customers, stg_orders["customer_id"].eqNullSafe(
-        touched_customers["customer_id"]), "left_semi").select("order_id")
-    affected_lines = stg_lines.join(affected_orders.unionByName(touched_orders).distinct(), "order_id", "left_semi")
-    if touched_customers.where(F.col("customer_id").isNull()).limit(1).count() > 0:
-        orphan_lines = stg_lines.join(stg_orders.select("order_id"), "order_id", "left_anti")
-        affected_lines = affected_lines.unionByName(orphan_lines).distinct()
-    rebuilt = marts.fct_sales(affected_lines, stg_orders, products, categories)
-    if previous is None:
-        fact = rebuilt
-    else:
-        keep = previous.join(rebuilt.select(F.col("customer_id").alias("_c")).distinct(),
-                             previous["customer_id"].eqNullSafe(F.col("_c")), "left_anti")
-        keep = keep.join(rebuilt.select(*LINE_KEYS), LINE_KEYS, "left_anti")
-        fact = keep.unionByName(rebuilt)
-    store.publish_version(fact, fact_root, layout_by=["order_id"])
+    orders = read_state(spark, roots["order_headers"], schemas["order_headers"], ranges)
+    stg_orders = spark.createDataFrame([], ORDER_COLUMNS) if orders is None else staging.stg_orders(orders)
+    rows = marts.enrich_order_lines(staging.stg_order_details(lines), stg_orders, products, categories)
+    store.publish_partitions(rows.withColumn("_range", order_range()), roots["sales"], "_range", LINE_KEYS)
+
+
+def _roots(out_dir: str) -> dict[str, str]:
+    return {name: f"{out_dir}/state/{name}" for name in ("order_headers", "order_details", "sales")}
 
 
 def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, products: DataFrame,
                         categories: DataFrame, out_dir: str) -> None:
-    """Run the order-line stream, then the order stream, folding each batch into the fact.
+    """Run the order-line stream, then the order stream, folding each batch into the joined lines.
 
-    Each micro-batch updates the latest-row state of its table and rebuilds
-    only the fact rows of the customers it touches.  A line that lands before
-    its order appears with null order columns and is completed when the
-    order's batch arrives.  Both streams keep their progress in checkpoints
-    under ``out_dir``, so a later call resumes with the loads that arrived since.
+    Each micro-batch updates the latest-row state of its table and joins only the
+    order-id ranges it touches again.  A line that lands before its order appears with
+    null order columns and is completed when the order's batch arrives.  Both streams
+    keep their progress in checkpoints under ``out_dir``, so a later call resumes with
+    the loads that arrived since.
     """
-    roots = {t: f"{out_dir}/state/{t}" for t in ["order_headers", "order_details"]}
+    roots = _roots(out_dir)
     schemas = {"order_details": line_stream.schema, "order_headers": order_stream.schema}
-    fact_root = f"{out_dir}/fct_sales"
 
     def on_batch(table: str):
         def apply(batch: DataFrame, epoch_id: int) -> None:
-            upsert_latest(roots[table], batch, TABLE_KEYS[table])
-            touched = batch.select("order_id").distinct()
-            refresh_fact(batch.sparkSession, fact_root, roots["order_details"], roots["order_headers"],
-                         products, categories, touched, schemas)
+            touched = upsert_latest(roots[table], batch, TABLE_KEYS[table])
+            refresh_fact(batch.sparkSession, roots, schemas, touched, products, categories)
         return apply
 
     for table, stream in [("order_details", line_stream), ("order_headers", order_stream)]:
@@ -160,7 +138,12 @@ def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, product
 
 
 def read_sales_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_latest(spark, f"{out_dir}/fct_sales").select(*marts.FCT_SALES_COLUMNS)
+    """The sales fact over the joined lines.
+
+    First-order dates are taken from the stored lines here, not kept with them: an order
+    that moves to another customer may change the dates of both, in any range.
+    """
+    return marts.sales_with_first_orders(store.read_latest_partitions(spark, _roots(out_dir)["sales"], "_range"))
 
 
 def stream_sales_fact(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -71,6 +71,34 @@ def test_sales_fact_stream_in_pieces_equals_batch(spark, tmp_path):
     assert fact_rows(read_sales_fact(spark, out)) == fact_rows(w.fct_sales())
 
 
+def test_moved_order_changes_the_first_dates_of_both_customers(spark, tmp_path):
+    import datetime as dt
+
+    from larder.plans.inputs import RawWarehouse
+    from larder.streaming.line_streams import maintain_sales_fact, read_sales_fact
+
+    folder = data_dir("sf0.001")
+    w = RawWarehouse(spark, folder)
+    lines, orders = read_raw(spark, folder, "order_details"), read_raw(spark, folder, "order_headers")
+    dated = w.current("order_headers").where("customer_id is not null and order_date is not null").join(
+        w.current("order_details").select("order_id").distinct(), "order_id")
+    # The first order of the earliest customer goes to the customer whose first order came last.
+    firsts = dated.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("first")).orderBy("first").collect()
+    old, new = firsts[0], firsts[-1]
+    last = orders.agg(F.max("uploaded_at")).first()[0]
+    moved = w.current("order_headers").where(F.col("order_id") == old["first"]["order_id"]).withColumns(
+        {"customer_id": F.lit(new["customer_id"]), "uploaded_at": F.lit(last + dt.timedelta(days=7))}).select(orders.columns)
+    landing = {name: str(tmp_path / name) for name in ("lines", "orders")}
+    lines.write.parquet(landing["lines"])
+    out = str(tmp_path / "fact")
+    for part in (orders, moved):
+        part.write.mode("append").parquet(landing["orders"])
+        maintain_sales_fact(landing_stream(spark, landing["lines"], lines.schema), landing_stream(spark, landing["orders"], orders.schema),
+                            w.stg("products"), w.stg("categories"), out)
+    dates = {r[0]: r[1] for r in read_sales_fact(spark, out).select("customer_id", "date_of_first_order").distinct().collect()}
+    assert dates[new["customer_id"]] == old["first"]["order_date"] < dates.get(old["customer_id"], dt.datetime.max)
+
+
 def test_state_rewrites_only_touched_ranges(spark, tmp_path):
     import datetime as dt
 
