@@ -95,7 +95,7 @@ def similar_vector_groups(rows: DataFrame, *, cosine: float = 0.93, trees: int =
     classes = stored(units.where("unit is not null").groupBy("label", "unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "distinct-vectors")
     kinds = classes.groupBy("label", size.alias("size")).agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / LEAF_ROWS))).cast("int").alias("depth"))
     kinds = stored(kinds, "depths")
-    pairs = []
+    found = spark.createDataFrame([], "id bigint, linked bigint, least bigint")
     for (length,) in kinds.select("size").distinct().collect():  # lengths of vectors: one, or few by mistake
         own = classes.where(size == length).join(kinds.where(F.col("size") == length).drop("size"), "label")
         depth = min(kinds.where(F.col("size") == length).agg(F.max("depth")).first()[0], SAMPLE_ROWS.bit_length() - 3)
@@ -103,16 +103,10 @@ def similar_vector_groups(rows: DataFrame, *, cosine: float = 0.93, trees: int =
         drawn = own.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE_ROWS / total)).select("unit").toArrow()["unit"]
         sample = np.frombuffer(b"".join(drawn.to_pylist()), np.float64).reshape(-1, length // 8)
         forest = _Forest(sample, depth if len(sample) else 0, trees if depth else 1)
-        pairs.append(_leaf_pairs(own, forest, length // 8, cosine, stored))
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    for found in pairs:
-        links = links.union(found)
-    links = stored(links.distinct(), "vector-links")
-
-    copies = classes.select("id", "n")
-    both = links.union(links.select("b", "a"))
-    linked = both.join(copies.toDF("b", "n"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("linked"))
-    named = connected_components(links).withColumnRenamed("node", "id")
+        found = found.union(_leaf_links(own, forest, length // 8, cosine, stored))
+    found = stored(found, "vector-links")
+    linked = found.groupBy("id").agg(F.sum("linked").alias("linked"))
+    named = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
     groups = classes.join(linked, "id", "left").join(named, "id", "left").select(
         "label", "unit", (F.col("n") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     return units.join(stored(groups, "vector-groups"), ["label", "unit"], "left").select(
@@ -120,34 +114,72 @@ def similar_vector_groups(rows: DataFrame, *, cosine: float = 0.93, trees: int =
         F.coalesce("component_id", "id").alias("component_id")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _leaf_pairs(own: DataFrame, forest: _Forest, width: int, cosine: float, stored) -> DataFrame:
-    """Pairs (a, b) of similar vectors that share a leaf; large leaves are compared block by block."""
+def _least_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest id that each place of ``ids`` reaches by links between the places a and b, given in both directions."""
+    least = ids.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        if (least == before).all():
+            return least
+
+
+def _leaf_links(own: DataFrame, forest: _Forest, width: int, cosine: float, stored) -> DataFrame:
+    """Compare the vectors of each leaf; large leaves are compared block by block.
+
+    Result, for each vector and comparison that finds it similar ones: id, linked (vectors
+    linked here and in no earlier leaf, copies included) and least (the smallest id reached
+    here).  So the result grows with the vectors, not with their pairs.
+    """
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float64).reshape(-1, width)
-            for tree, row, leaf in forest.leaves(vectors, batch["depth"].to_numpy()):
-                part = batch.select(["label", "id", "unit"]).take(pa.array(row))
-                yield part.append_column("tree", pa.array(np.full(len(row), tree, np.int32))).append_column("leaf", pa.array(leaf))
+            places = [(row, (tree << 24 | leaf).astype(np.int32)) for tree, row, leaf in forest.leaves(vectors, batch["depth"].to_numpy())]
+            row, leaf = map(np.concatenate, zip(*places, strict=True))
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(batch)))]).astype(np.int32)
+            visited = pa.ListArray.from_arrays(pa.array(bounds), pa.array(leaf[np.argsort(row, kind="stable")]))
+            part = batch.select(["label", "id", "n", "unit"]).append_column("visited", visited)
+            for row, leaf in places:
+                yield part.take(pa.array(row)).append_column("leaf", pa.array(leaf))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, side = group["id"].to_numpy(), group["side"].to_numpy()
+        group = group.combine_chunks()
+        ids, copies, side = (group[name].to_numpy() for name in ("id", "n", "side"))
         vectors = np.frombuffer(b"".join(group["unit"].to_pylist()), np.float64).reshape(-1, width)
-        first, second = side <= 0, side >= 0  # 0: a block compared with itself
-        a, b = np.nonzero(vectors[first] @ vectors[second].T >= cosine)
-        a, b = ids[first][a], ids[second][b]
-        a, b = np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]
-        return pa.table({"a": a, "b": b})
+        first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)  # 0: a block compared with itself
+        similar = vectors[first] @ vectors[second].T >= cosine
+        similar &= ids[first][:, None] != ids[second]
+        a, b = np.nonzero(similar)
+        least = _least_reachable(ids, np.concatenate([first[a], second[b]]), np.concatenate([second[b], first[a]]))
+
+        # Forget the pairs that have met in an earlier leaf.
+        visited = group["visited"].combine_chunks()
+        leaf, owner = visited.flatten().to_numpy(), np.repeat(np.arange(len(ids)), visited.value_lengths().to_numpy())
+        earlier = leaf < group["leaf"][0].as_py() if len(ids) else leaf < 0
+        order = np.argsort(leaf[earlier], kind="stable")
+        leaf, owner = leaf[earlier][order], owner[earlier][order]
+        for members in np.split(owner, np.flatnonzero(np.diff(leaf)) + 1):
+            similar[np.ix_(np.searchsorted(first, members[side[members] <= 0]), np.searchsorted(second, members[side[members] >= 0]))] = False
+        linked = np.zeros(len(ids), np.int64)
+        linked[first] = similar @ copies[second]
+        if len(first) and side[first[0]]:
+            linked[second] = similar.T @ copies[first]
+        found = np.zeros(len(ids), bool)
+        found[first[a]] = found[second[b]] = True
+        return pa.table({"id": ids[found], "linked": linked[found], "least": least[found]})
 
     kind = own.schema["label"].dataType.simpleString()
-    leaves = stored(own.select("label", "id", "unit", "depth").mapInArrow(
-        route, f"label {kind}, id bigint, unit binary, tree int, leaf bigint"), "leaves")
-    key = ["tree", "leaf", "label"]
+    leaves = stored(own.select("label", "id", "n", "unit", "depth").mapInArrow(
+        route, f"label {kind}, id bigint, n bigint, unit binary, visited array<int>, leaf int"), "leaves")
+    key = ["leaf", "label"]
     blocks = leaves.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    columns = [*key, "id", "n", "unit", "visited"]
     dealt = leaves.join(stored(blocks, "leaf-blocks"), key).withColumn("own", block).select(
-        *key, "id", "unit", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return dealt.select(*key, "id", "unit", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                        F.signum(F.col("own") - F.col("other")).cast("int").alias("side")).groupBy(*key, "i", "j").applyInArrow(compare, "a bigint, b bigint")
+        *columns, "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return dealt.select(*columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                        F.signum(F.col("own") - F.col("other")).cast("int").alias("side")).groupBy(*key, "i", "j").applyInArrow(
+        compare, "id bigint, linked bigint, least bigint")
 
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import hashlib
 
 import numpy as np
+import pytest
 
+from larder.llm import similar_vectors
 from larder.llm.chat_format import format_conversations, formatted_digests
 from larder.llm.similar_vectors import similar_vector_groups
 from larder.llm.toxicity import held_out, score_toxicity
@@ -59,6 +61,27 @@ def test_similar_vectors_equal_brute_force(spark):
     assert {k: (r["n_links"], r["component_id"]) for k, r in found.items()} == {k: (sum(k in p for p in links), group[k]) for k in found}
 
 
+@pytest.mark.parametrize("leaf_rows, block_rows", [(4, 1500), (2000, 100)])
+def test_deep_trees_and_split_leaves_find_similar_vectors(spark, monkeypatch, leaf_rows, block_rows):
+    monkeypatch.setattr(similar_vectors, "LEAF_ROWS", leaf_rows)
+    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((300, 32))
+    vectors = np.repeat(centres, 5, axis=0) + rng.standard_normal((1500, 32)) * 0.26
+    vectors[:200] = centres[0] + rng.standard_normal((200, 32)) * 0.1  # one large group
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)] + [(1500 + k, vectors[k].tolist(), 1) for k in range(50)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in similar_vector_groups(frame).collect()}
+    units = np.array([v for _, v, _ in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert all(found[k] <= n for k, n in enumerate(expected))
+    outside = [k for k in range(200, 1500)]
+    assert sum(expected[outside]) > 500
+    assert sum(found[k] for k in outside) >= (0.9 if leaf_rows == 4 else 1) * sum(expected[outside])
+    assert sum(found.values()) >= (0.9 if leaf_rows == 4 else 1) * sum(expected)
+
+
 def test_toxicity_is_learned_from_the_labelled_texts(spark):
     # Made-up texts; "grobble" and "snark" stand for insults.
     texts, labels = {}, {}
