@@ -36,3 +36,8 @@ def test_shuffle_partitions_for():
     from larder.session import shuffle_partitions_for
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024 ** 4) == 409600
+
+
+def test_duplicates_are_grouped_only_after_the_shuffle(spark):
+    plan = C.duplicate_groups(spark.range(9), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan[:plan.index("Exchange")] and "HashAggregate" not in plan[plan.index("Exchange"):]
