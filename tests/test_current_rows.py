@@ -1,4 +1,4 @@
-from larder.plans import analytics
+from larder.plans import analytics, core_jobs
 from tests.conftest import data_dir
 
 
@@ -10,3 +10,7 @@ def assert_sorted_only_after_the_shuffle(df) -> None:
 
 def test_preview_sorts_no_whole_file_split(spark):
     assert_sorted_only_after_the_shuffle(analytics.table_preview(spark, data_dir("sf0.001")))
+
+
+def test_staged_orders_sort_no_whole_file_split(spark):
+    assert_sorted_only_after_the_shuffle(core_jobs.stg_orders(spark, data_dir("sf0.001")))
