@@ -74,3 +74,11 @@ def test_composite_key_id(spark):
     df = spark.createDataFrame([(10248, 11, 1.0, T1)], "order_id long, product_id long, p double, uploaded_at timestamp_ntz")
     h = build_history(df, ["order_id", "product_id"], id_col="id")
     assert h.columns[0] == "id" and h.first().id == "10248_11"
+
+
+def test_history_by_ranges_needs_one_shuffle(spark):
+    rows = spark.range(40).selectExpr("id % 10 AS order_id", "id AS freight",
+                                      "timestamp_ntz'1999-01-04' + make_dt_interval(id DIV 10) AS uploaded_at")
+    ranged = build_history(rows, ["order_id"], ranges_of="order_id")
+    assert ranged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert ranged.exceptAll(build_history(rows, ["order_id"])).count() == 0 < ranged.count() == 40
