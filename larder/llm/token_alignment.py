@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm.text_pieces import text_pieces
+from larder.llm.text_pieces import blank_cuts, text_pieces
 from larder.llm.token_ids import byte_letters, tokenizer_path
+from larder.llm.word_hashes import string_parts
 from larder.session import scratch_path
 
-REMEMBERED_PIECES = 50_000  # up to twice as many stay in memory: about 30 MB in each Python worker
 ROWS_AT_ONCE = 500  # texts taken from a batch together
-ENCODED_AT_ONCE = 2000  # pieces; the library's results take about a kilobyte each
+JOINED_PIECES = 64  # given to a tokenizer as one text, since each call costs more than encoding a word
+ENCODED_AT_ONCE = 32  # joined texts; the library's results take about a kilobyte for each piece
 SLICE_BYTES = 1 << 19  # of texts aligned together, which take about 50 times as much memory
 
 
@@ -45,9 +46,9 @@ class ByteLevelSide:
         for token, id_ in self._tokenizer.get_vocab(with_added_tokens=False).items():
             self.token_bytes[id_] = bytes(bytes_of.get(ord(letter), ord(letter) & 255) for letter in token)
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [found.ids for k in range(0, len(pieces), ENCODED_AT_ONCE)
-                for found in self._tokenizer.encode_batch_fast(pieces[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for k in range(0, len(texts), ENCODED_AT_ONCE)
+                for found in self._tokenizer.encode_batch_fast(texts[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
 
 
 class PieceSide:
@@ -63,8 +64,8 @@ class PieceSide:
             else:
                 self.token_bytes.append(b"" if self._model.is_control(id_) else piece.replace("▁", " ").encode())
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return self._model.encode([piece[1:] for piece in pieces], num_threads=1)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode([text[1:] for text in texts], num_threads=1)
 
 
 def linkable_pairs(a: list[bytes], b: list[bytes]) -> np.ndarray:
@@ -133,32 +134,38 @@ class Aligner:
         # Every id as text, followed by each sign that can stand after it.
         self._signs = [",", "|", ";", ""]
         self._names = pa.array([f"{id_}{sign}" for n in self.sizes for id_ in range(n) for sign in self._signs], pa.large_string())
-        self._known: dict[str, tuple[bytes, bytes, bool]] = {}
-        self._known_before: dict[str, tuple[bytes, bytes, bool]] = {}
-
-    def _encode(self, pieces: list[str]) -> list[tuple[bytes, bytes, bool]]:
-        """Both sides' ids of each piece, and whether both sides spell it exactly."""
-        new = [p for p in pieces if p not in self._known and p not in self._known_before]
-        wanted, both = [piece.encode() for piece in new], []
-        exact = np.ones(len(new), bool)
-        for side, spelling in zip(self.sides, self._spellings, strict=True):
-            lists = side.encode(new)
-            ends = np.cumsum([0, *map(len, lists)])
-            ids = np.fromiter(itertools.chain.from_iterable(lists), np.int32, ends[-1])
-            _, places, spelt = spelling.take(pa.array(ids)).buffers()
-            places = np.frombuffer(places, np.int64)[ends]
-            spelt = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(places), spelt])
-            exact &= pc.equal(spelt, pa.array(wanted, pa.large_binary())).to_numpy(zero_copy_only=False)
-            data, ends = ids.tobytes(), (ends * 4).tolist()
-            both.append([data[s:e] for s, e in zip(ends, ends[1:], strict=False)])
-        fresh = dict(zip(new, zip(*both, exact.tolist(), strict=True), strict=True))
-        found = [fresh.get(p) or self._known.get(p) or self._known_before[p] for p in pieces]
-        for piece, ids in zip(pieces, found, strict=True):
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known_before, self._known = self._known, {}
-            if len(piece) < 100:
-                self._known[piece] = ids
-        return found
+
+    def _spelt(self, side: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One side's ids of all texts in a row, their bounds, and whether they spell each text exactly."""
+        lists = self.sides[side].encode(texts.to_pylist())
+        bounds = np.cumsum([0, *map(len, lists)])
+        ids = np.fromiter(itertools.chain.from_iterable(lists), np.int32, bounds[-1])
+        _, places, spelt = self._spellings[side].take(pa.array(ids)).buffers()
+        places = np.frombuffer(places, np.int64)[bounds]
+        spelt = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), spelt])
+        return ids, bounds, pc.equal(spelt, texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+
+    def _encode(self, side: int, pieces: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """One side's ids: rows of 32-bit integers as bytes, each piece's row, and whether it spells the piece exactly.
+
+        Pieces that could follow each other in a text are encoded as one, and the lengths
+        of the tokens tell them apart.  Those of a text that is not spelt exactly are
+        encoded again, one by one.
+        """
+        data, edges = string_parts(pieces)
+        apart = ~blank_cuts(data)[edges[:-1]]
+        first = np.append(np.flatnonzero(apart | (np.arange(len(pieces)) % JOINED_PIECES == 0)), len(pieces))
+        joined = pa.Array.from_buffers(pa.large_string(), len(first) - 1, [None, pa.py_buffer(edges[first]), pa.py_buffer(data)])
+        ids, bounds, exact = self._spelt(side, joined)
+        ids, exact = ids[np.repeat(exact, np.diff(bounds))], np.repeat(exact, np.diff(first))
+        ends = np.searchsorted(np.cumsum(self._lengths[side][ids]), np.cumsum(np.diff(edges)[exact])) + 1
+        rows, row_of = _rows(ids, np.concatenate([[0], ends])), np.cumsum(exact) - 1
+        alone = np.flatnonzero(~exact)
+        if len(alone):
+            ids, bounds, exact[alone] = self._spelt(side, pieces.take(pa.array(alone)))
+            row_of[alone] = len(rows) + np.arange(len(alone))
+            rows = pa.concat_arrays([rows, _rows(ids, bounds)])
+        return rows, row_of, exact
 
     def align(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]]:
         """Yield, for successive runs of texts: tokens of a, tokens of b, links, bounds of the texts' links, digests.
@@ -168,15 +175,18 @@ class Aligner:
         """
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
         for _, pieces, index, bounds in text_pieces(pc.fill_null(spaced, ""), slice_bytes=SLICE_BYTES):
-            a, b, exact = zip(*self._encode(pieces.to_pylist()), strict=True) if len(pieces) else ((), (), ())
             text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             usable = np.ones(len(bounds) - 1, bool)
-            usable[text_of[~np.array(exact, bool)[index]]] = False
+            coded = [self._encode(side, pieces) for side in (0, 1)]
+            for _, _, exact in coded:
+                usable[text_of[~exact[index]]] = False
             index, text_of = index[usable[text_of]], text_of[usable[text_of]]
-            ids_a, ids_b = (_joined(side, index) for side in (a, b))
-            of_text = [np.bincount(text_of, weights=np.array(list(map(len, side)), np.int64)[index] // 4 if len(index) else None,
-                                   minlength=len(usable)).astype(np.int64) for side in (a, b)]
-            yield *of_text, *self._grouped(ids_a, ids_b, of_text)
+            ids, of_text = [], []
+            for rows, row_of, _ in coded:
+                taken = rows.take(pa.array(row_of[index]))
+                ids.append(np.frombuffer(taken.buffers()[2] or b"", np.int32))
+                of_text.append(np.bincount(text_of, weights=pc.binary_length(taken).to_numpy() // 4, minlength=len(usable)).astype(np.int64))
+            yield *of_text, *self._grouped(*ids, of_text)
 
     def _grouped(self, a: np.ndarray, b: np.ndarray, of_text: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         if not len(a):
@@ -206,12 +216,9 @@ class Aligner:
         return links, bounds, digests
 
 
-def _joined(parts: tuple[bytes, ...], index: np.ndarray) -> np.ndarray:
-    """The 32-bit ids of parts[i] for every i of the index, in a row."""
-    if not len(index):
-        return np.empty(0, np.int32)
-    taken = pa.array(parts, pa.large_binary()).take(pa.array(index))
-    return np.frombuffer(taken.buffers()[2], np.int32)
+def _rows(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ids[bounds[i]:bounds[i + 1]] for every i."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
 
 
 @functools.lru_cache(maxsize=1)

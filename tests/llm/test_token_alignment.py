@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from larder.llm.token_alignment import align_tokenizers, aligner, shared_cuts
 from larder.llm.token_ids import tokenizer_path
@@ -58,3 +59,13 @@ def test_equals_token_by_token_alignment(spark):
 
 def test_no_texts(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_different_words_are_encoded_together(monkeypatch):
+    known = aligner(tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model"))
+    given = []
+    for side in known.sides:
+        monkeypatch.setattr(side, "encode", lambda texts, encode=side.encode: given.append(len(texts)) or encode(texts))
+    [(n_a, *_)] = known.align(pa.array([" ".join(f"word{i}" for i in range(640))]))
+    assert n_a[0] >= 640
+    assert sum(given) == 2 * 640 // 64
