@@ -11,6 +11,7 @@ run.  The second time, only the runs that survived are counted, exactly and by t
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -172,18 +173,35 @@ class Counters:
         self.langs, self.phrases = (pa.concat_arrays([own, more]).take(chosen) for own, more in ((self.langs, langs), (self.phrases, phrases)))
 
     def by_range(self, bits: int) -> pa.RecordBatch:
-        """One row for each of the 2**bits ranges of keys."""
-        ranges = 1 << bits
-        bounds = np.concatenate([np.searchsorted(self.keys, np.arange(ranges, dtype=np.uint64) << np.uint64(64 - bits)), [len(self)]])
-        columns = {"keys": pa.array(self.keys.view(np.int64)), "counts": pa.array(self.counts), "langs": self.langs, "phrases": self.phrases}
-        lists = {name: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values) for name, values in columns.items()}
-        return pa.record_batch({"range": pa.array(range(ranges), pa.int32())} | lists)
+        """One row for each language in each of the 2**bits ranges of keys.
 
-    def frequent(self, min_count: int) -> pa.RecordBatch:
-        """The runs with ``min_count`` occurrences, and the languages' totals."""
-        chosen = pa.array((self.counts >= min_count) | pc.equal(self.phrases, "").to_numpy(zero_copy_only=False))
-        return pa.record_batch({"lang": self.langs.filter(chosen), "phrase": self.phrases.filter(chosen),
-                                "n": pa.array(self.counts).filter(chosen)})
+        A row's phrases are in order, so that each repeats much of the one before it and
+        they compress to a few bytes each.
+        """
+        coded = self.langs.dictionary_encode()
+        table = pa.table({"range": pa.array((self.keys >> np.uint64(64 - bits)).astype(np.int32)), "lang": coded.indices,
+                          "phrase": self.phrases, "n": pa.array(self.counts)})
+        table = table.sort_by([("range", "ascending"), ("lang", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        ranges, langs, counts = (table[name].to_numpy() for name in ("range", "lang", "n"))
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(ranges) != 0) | (np.diff(langs) != 0)]))
+        bounds = np.append(first, len(self))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), table["phrase"].chunk(0)), "\n")
+        return pa.record_batch({
+            "range": pa.array(ranges[first]), "lang": coded.dictionary.take(pa.array(langs[first])),
+            "phrases": pa.array([zlib.compress(phrases.as_buffer(), 3) for phrases in joined], pa.binary()),
+            "counts": pa.array([zlib.compress(counts[i:j].tobytes(), 1) for i, j in zip(bounds, bounds[1:], strict=False)], pa.binary())})
+
+
+def _counted(row: dict) -> pa.Table:
+    """The counted phrases (lang, phrase, n) of a row of ``Counters.by_range``."""
+    phrases = pc.split_pattern(pa.array([zlib.decompress(row["phrases"])]).cast(pa.string()), "\n").flatten()
+    return pa.table({"lang": pa.repeat(row["lang"], len(phrases)), "phrase": phrases,
+                     "n": pa.array(np.frombuffer(zlib.decompress(row["counts"]), np.int64))})
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
 
 
 def _range_bits(spark: SparkSession) -> int:
@@ -278,13 +296,18 @@ def frequent_runs(docs: DataFrame, *, min_count: int = MIN_COUNT, max_words: int
             yield held.by_range(bits)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counters()
+        held, waiting = [], 0
         for batch in batches:
-            for row in range(len(batch)):
-                held.merge(*(batch[name][row].values for name in ("keys", "counts", "langs", "phrases")))
-        yield held.frequent(min_count)
-
-    sent = docs.mapInArrow(count, "range int, keys array<bigint>, counts array<bigint>, langs array<string>, phrases array<string>")
+            for row in batch.to_pylist():
+                held.append(_counted(row))
+                waiting += len(held[-1])
+                if waiting > max(SENT_RUNS, len(held[0])):
+                    held, waiting = [_added_up(held)], 0
+        if held:
+            found = _added_up(held)
+            yield from found.filter((pc.field("n") >= min_count) | (pc.field("phrase") == "")).to_batches()
+
+    sent = docs.mapInArrow(count, "range int, lang string, phrases binary, counts binary")
     return sent.repartitionById(1 << bits, "range").mapInArrow(total, "lang string, phrase string, n bigint")
 
 

@@ -4,7 +4,8 @@ from collections import Counter
 
 import numpy as np
 
-from larder.llm.phrases import Summary, mine_phrases
+from larder.llm.phrases import Counters, Summary, _counted, mine_phrases
+from larder.llm.word_hashes import mix
 
 
 def plain_phrases(rows, min_count, top):
@@ -57,3 +58,14 @@ def test_summaries_keep_every_frequent_key():
     kept = summary.survivors()
     assert 0 < summary.lowered < 30 and len(kept) < 200
     assert set(range(20)) <= set(kept.tolist())
+
+
+def test_counted_phrases_travel_in_a_few_bytes():
+    # Made-up words: 20,000 phrases of two languages.
+    names = [(["en", "a\nb"][i % 2], f"word{i // 100} next{i % 100}") for i in range(20_000)]
+    counters = Counters()
+    counters.add(mix(np.arange(20_000, dtype=np.uint64)), np.arange(20_000), 2, lambda first, n: names[first])
+    sent = counters.by_range(4)
+    assert sum(len(row["phrases"]) + len(row["counts"]) for row in sent.to_pylist()) < 8 * 20_000
+    found = [row for sent_row in sent.to_pylist() for row in _counted(sent_row).to_pylist()]
+    assert sorted((row["lang"], row["phrase"], row["n"]) for row in found) == sorted((*name, 1) for name in names)
