@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # texts hashed together; one longer text is a slice of its own
+SLICE_BYTES = 1 << 20  # texts hashed together, which take about 20 times as much memory; one longer text is a slice of its own
 BLOCK_BYTES = 1 << 18  # bytes whose running sums are held at once
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
