@@ -29,7 +29,7 @@ history_order_details = _history("order_details")
 
 def _staging(table: str, name: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return RawWarehouse(spark, raw_dir).stg(table)
+        return RawWarehouse(spark, raw_dir, enough_tasks=True).stg(table)
     job.__name__ = name
     job.__doc__ = f"Staging model {name} over the current rows of {table}."
     return job
