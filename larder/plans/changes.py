@@ -63,8 +63,11 @@ def sales_fact_changes(spark: SparkSession, raw_dir: str, earlier: dt.datetime =
     keys = ["order_id", "product_id"]
     values = [c for c in FCT_SALES_COLUMNS if c not in keys]
     before, after = (RawWarehouse(spark, raw_dir, until=at).fct_sales() for at in (earlier, later))
-    before = before.select(*keys, F.struct(*values).alias("before"))
-    both = after.select(*keys, F.struct(*values).alias("after")).join(before, keys, "left")
+    before = before.select("order_id", F.col("product_id").alias("product_before"), F.struct(*values).alias("before"))
+    # Equal products, but not as a key of the join: the lines of both facts then stay with their order.
+    same_product = (F.col("a.product_id") <= F.col("b.product_before")) & (F.col("a.product_id") >= F.col("b.product_before"))
+    both = after.select(*keys, F.struct(*values).alias("after")).alias("a").join(
+        before.alias("b"), (F.col("a.order_id") == F.col("b.order_id")) & same_product, "left").select("a.*", "before")
     differing = F.filter(F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in sorted(values)]),
                          lambda name: name.isNotNull())
     added = F.col("before").isNull()

@@ -1,8 +1,10 @@
 """The heavy queries stay in the JVM and never funnel whole tables into one task."""
 
+import re
+
 import pytest
 
-from larder.plans import analytics, core_jobs
+from larder.plans import analytics, changes, core_jobs
 from tests.conftest import data_dir
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -39,3 +41,11 @@ def test_fact_reads_only_needed_columns(spark):
     assert schemas
     for unused in ["ship_address", "ship_city", "ship_postal_code", "freight", "quantity_per_unit", "picture"]:
         assert not any(unused in s for s in schemas), unused
+
+
+@pytest.mark.parametrize("job", [core_jobs.fct_sales, changes.sales_fact_changes])
+def test_order_lines_are_dealt_by_order_only(spark, job):
+    plan = spark._jvm.PythonSQLUtils.explainString(job(spark, data_dir("sf0.001"))._jdf.queryExecution(), "formatted")
+    dealt = [by for columns, by in re.findall(r"\) Exchange.*\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan) if "quantity#" in columns]
+    assert dealt
+    assert all(re.match(r"hashpartitioning\(order_id#\w+, \d+\)", by) for by in dealt), dealt
