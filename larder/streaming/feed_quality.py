@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.checks import union_all
 from larder.plans.quality import RELATIONSHIPS
-from larder.session import scratch_path
+from larder.session import deal_evenly, keep_tasks_small, scratch_path
 from larder.sources import store
 from larder.sources.raw import LOAD_COLUMN, RAW_TABLES, TABLE_KEYS, read_raw
 from larder.streaming.streams import raw_stream, run_to_end
@@ -16,8 +19,8 @@ from larder.streaming.streams import raw_stream, run_to_end
 def first_loads(spark: SparkSession, raw_dir: str, table: str, key: str, as_text: bool) -> DataFrame:
     """When each parent key first landed."""
     k = F.col(key).cast("string") if as_text else F.col(key)
-    return read_raw(spark, raw_dir, table).groupBy(k.alias("_parent")).agg(
-        F.min(LOAD_COLUMN).alias("_parent_first"))
+    rows = read_raw(spark, raw_dir, table).select(k.alias("_parent"), LOAD_COLUMN)
+    return deal_evenly(rows, "_parent").groupBy("_parent").agg(F.min(LOAD_COLUMN).alias("_parent_first"))
 
 
 def key_statistics(batch: DataFrame, table: str, parents: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -37,9 +40,12 @@ def key_statistics(batch: DataFrame, table: str, parents: list[tuple[str, DataFr
 
 def load_statistics(counts: DataFrame, table: str) -> DataFrame:
     """One row per load from the key statistics of all micro-batches."""
-    return counts.groupBy(LOAD_COLUMN).agg(
+    keys = TABLE_KEYS[table]
+    by_key = deal_evenly(counts, LOAD_COLUMN, *keys).groupBy(LOAD_COLUMN, *keys).agg(F.sum("n").alias("n"), F.sum("orphans").alias("orphans"))
+    filled = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    return by_key.groupBy(LOAD_COLUMN).agg(
         F.sum("n").alias("row_count"),
-        (F.sum("n") - F.count_distinct(*TABLE_KEYS[table])).alias("repeated_keys"),
+        (F.sum("n") - F.count_if(filled)).alias("repeated_keys"),
         F.sum("orphans").alias("orphan_refs"),
     ).select(F.lit(table).alias("table_name"), LOAD_COLUMN, "row_count", "repeated_keys", "orphan_refs")
 
@@ -60,6 +66,7 @@ def load_quality_by_batch(spark: SparkSession, raw_dir: str, out_dir: str | None
         root = f"{out_dir}/stats/{table}"
 
         def apply(batch: DataFrame, epoch_id: int, table=table, parents=parents, root=root) -> None:
+            keep_tasks_small(batch)
             counts = key_statistics(batch, table, parents).withColumn("_batch", F.lit(epoch_id))
             store.publish_partitions(counts, root, "_batch", [LOAD_COLUMN, *TABLE_KEYS[table]])
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from larder.session import deal_evenly, stored
+from larder.session import deal_evenly, keep_tasks_small, stored
 
 
 def test_tasks_keep_their_size_when_the_rows_grow(spark):
@@ -16,3 +16,11 @@ def test_stored_rows_are_computed_once(spark):
     assert once.count() == 50
     assert once.exceptAll(once).count() == 0
     assert once.agg(F.sum("drawn")).first() == once.agg(F.sum("drawn")).first()
+
+
+def test_larger_micro_batches_get_more_tasks(spark):
+    stream = spark.newSession()
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep_tasks_small(stream.range(1000), rows_per_task=10)
+    assert stream.conf.get("spark.sql.shuffle.partitions") == "100"
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual < 100
