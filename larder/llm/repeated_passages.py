@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.word_hashes import shingle_hashes, word_hashes
+from larder.llm.word_hashes import SLICE_BYTES, shingle_hashes, string_parts, word_hashes
 from larder.session import scratch_path
 
 MIN_WORDS = 25  # of a repeated passage
@@ -34,6 +34,17 @@ MAP_BITS = 26  # of the map of affected documents: 8 MB
 
 _WORD = re.compile(r"\S+")
 REMOVED = "array<struct<start:int,length:int,kept_doc_id:bigint>>"
+_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "kept_doc_id": pa.int64()}))})
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with few texts at a time, so that not all of them become Python objects at once."""
+    _, offsets = string_parts(batch["text"])
+    row = 0
+    while row < len(batch):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        yield batch.slice(row, end - row)
+        row = end
 
 
 def _word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -68,7 +79,7 @@ def _units(docs: DataFrame, min_words: int, min_line_words: int) -> DataFrame:
     window = min_words - size + 1
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             texts = batch["text"].to_pylist()
             for id_, text, words in zip(batch["id"].to_pylist(), texts, _word_hashes(texts), strict=True):
                 places, sizes, digests = _line_hashes(text or "", words, min_line_words)
@@ -109,7 +120,7 @@ def _is_among(ids: DataFrame) -> Column:
 def _ranges(docs: DataFrame) -> DataFrame:
     """The words of the given ranges (array of first, end) of documents (id, text, ranges)."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             for id_, ranges, words in zip(batch["id"].to_pylist(), batch["ranges"].to_pylist(), _word_hashes(batch["text"].to_pylist()), strict=True):
                 words = _short(words)
                 yield pa.record_batch({
@@ -190,9 +201,14 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS, min
     lines = found.where("words > 0").groupBy("id").agg(F.collect_list(F.struct("place", "words", "kept")).alias("lines"))
     repeats = lines.join(passages, "id", "full")
 
-    @F.udf(f"text string, removed {REMOVED}", useArrow=True)
-    def cut(text, lines, passages):
-        return None if text is None else _cut_repeats(text, lines or [], passages or [], min_words)
+    @F.arrow_udf(f"text string, removed {REMOVED}")
+    def cut(text: pa.Array, lines: pa.Array, passages: pa.Array) -> pa.Array:
+        done = []
+        for part in _parts(pa.record_batch({"text": text, "lines": lines, "passages": passages})):
+            rows = [None if t is None else dict(zip(("text", "removed"), _cut_repeats(t, of_lines or [], of_passages or [], min_words), strict=True))
+                    for t, of_lines, of_passages in zip(*(part[c].to_pylist() for c in part.schema.names), strict=True)]
+            done.append(pa.array(rows, _CUT))
+        return pa.concat_arrays(done) if done else pa.array([], _CUT)
 
     cut = cut.asNondeterministic()  # or Spark runs it again for each use of its result
 

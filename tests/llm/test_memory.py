@@ -2,6 +2,7 @@ import tracemalloc
 
 import pyarrow as pa
 
+from larder.llm.repeated_passages import _units
 from larder.llm.token_ids import token_ids, tokenizer_path
 from larder.llm.word_hashes import word_hashes
 
@@ -27,3 +28,15 @@ def test_hashing_words_holds_a_small_part_of_the_texts():
 def test_encoding_holds_half_of_the_texts_at_once():
     encoder = token_ids(tokenizer_path())
     assert max(len(bounds) for _, _, bounds in encoder.encode(TEXTS)) < 700
+
+
+def test_repeated_passages_turn_few_texts_into_python_objects_at_once():
+    class Documents:
+        """Stands for a table whose single batch is handed to the job's function."""
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, work, schema):
+            return work(iter([pa.record_batch({"id": pa.array(range(len(TEXTS))), "text": TEXTS})]))
+
+    assert rise(lambda: _units(Documents(), 25, 15)) < 16 << 20
