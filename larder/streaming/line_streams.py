@@ -58,7 +58,7 @@ def upsert_latest(state_root: str, batch: DataFrame, keys: list[str], width: int
     touched = {NO_RANGE if r[0] is None else str(r[0]) for r in ranged.select("_range").distinct().collect()}
     previous = read_state(batch.sparkSession, state_root, batch.schema, touched)
     rows = ranged if previous is None else previous.withColumn("_range", order_range(width)).unionByName(ranged)
-    store.publish_partitions(latest_rows(rows, keys), state_root, "_range", keys)
+    store.publish_partitions(latest_rows(rows, keys, in_ranges=True), state_root, "_range", keys, dealt=True)
     return touched
 
 
@@ -105,7 +105,7 @@ def refresh_fact(spark: SparkSession, roots: dict[str, str], schemas: dict, rang
     if lines is None:
         return
     orders = read_state(spark, roots["order_headers"], schemas["order_headers"], ranges)
-    stg_orders = spark.createDataFrame([], ORDER_COLUMNS) if orders is None else staging.stg_orders(orders)
+    stg_orders = spark.createDataFrame([], ORDER_COLUMNS) if orders is None else staging.orders_of_sales(orders)
     rows = marts.enrich_order_lines(staging.stg_order_details(lines), stg_orders, products, categories)
     store.publish_partitions(rows.withColumn("_range", order_range()), roots["sales"], "_range", LINE_KEYS)
 
@@ -116,15 +116,17 @@ def _roots(out_dir: str) -> dict[str, str]:
 
 def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, products: DataFrame,
                         categories: DataFrame, out_dir: str) -> None:
-    """Run the order-line stream, then the order stream, folding each batch into the joined lines.
+    """Run the order stream, then the order-line stream, folding each batch into the joined lines.
 
     Each micro-batch updates the latest-row state of its table and joins only the
-    order-id ranges it touches again.  A line that lands before its order appears with
+    order-id ranges it touches again.  Orders come first, so that lines which arrived
+    together with them are joined once; of orders, only what the fact shows is kept.  A line that lands before its order appears with
     null order columns and is completed when the order's batch arrives.  Both streams
     keep their progress in checkpoints under ``out_dir``, so a later call resumes with
     the loads that arrived since.
     """
     roots = _roots(out_dir)
+    order_stream = order_stream.select(*staging.ORDER_COLUMNS_OF_SALES, LOAD_COLUMN)
     schemas = {"order_details": line_stream.schema, "order_headers": order_stream.schema}
 
     def on_batch(table: str):
@@ -133,7 +135,7 @@ def maintain_sales_fact(line_stream: DataFrame, order_stream: DataFrame, product
             refresh_fact(batch.sparkSession, roots, schemas, touched, products, categories)
         return apply
 
-    for table, stream in [("order_details", line_stream), ("order_headers", order_stream)]:
+    for table, stream in [("order_headers", order_stream), ("order_details", line_stream)]:
         run_to_end(stream.writeStream.foreachBatch(on_batch(table)), f"{out_dir}/checkpoints/{table}")
 
 

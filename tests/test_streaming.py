@@ -119,3 +119,11 @@ def test_state_rewrites_only_touched_ranges(spark, tmp_path):
     got = sorted(tuple(r) for r in read_state(spark, root, first.schema).collect())
     want = sorted(tuple(r) for r in latest_rows(first.unionByName(second), ["order_id", "product_id"]).collect())
     assert got == want
+
+
+def test_lines_and_orders_that_arrive_together_are_joined_once(spark, tmp_path):
+    from larder.sources.store import committed_versions
+    from larder.streaming.line_streams import stream_sales_fact
+
+    stream_sales_fact(spark, data_dir("sf0.001"), str(tmp_path))
+    assert len(committed_versions(spark, f"{tmp_path}/state/sales")) == 1
