@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.token_ids import token_ids, tokenizer_path
+from larder.llm.token_ids import TokenIds, tokenizer_path, with_encoder
 from larder.operators.ranking import global_row_number
 from larder.session import scratch_path
 
@@ -36,8 +36,8 @@ def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer: str | Non
     """Every document's tokens with ``end_id``, cut from the end into pieces of ``length``."""
     path = tokenizer_path(tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = token_ids(path), np.array([end_id], "<u4").tobytes()
+    def cut(encoder: TokenIds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for row, ids, bounds in encoder.encode(batch["text"]):
                 data, sizes = memoryview(ids.astype("<u4")).cast("B"), np.diff(bounds) + 1
@@ -58,7 +58,7 @@ def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer: str | Non
                     "length": pa.array(stops - starts, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
     return docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+        with_encoder(path, cut), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
 def _best_pattern(sizes: np.ndarray, worth: np.ndarray, length: int) -> tuple[float, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.token_ids import token_ids, tokenizer_path
+from larder.llm.token_ids import TokenIds, tokenizer_path, with_encoder
 from larder.session import scratch_path
 
 SEQUENCES_PER_BATCH = 512
@@ -109,8 +109,8 @@ def write_token_files(docs: DataFrame, folder: str, *, length: int = 2048, end_i
     system, name = pa.fs.FileSystem.from_uri(folder)
     system.create_dir(name, recursive=True)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, first, file = token_ids(path), None, None, ""
+    def write(encoder: TokenIds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer, first, file = None, None, ""
         for batch in batches:
             keys = batch["id"].to_pylist()
             for row, ids, bounds in encoder.encode(batch["text"]):
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, *, length: int = 2048, end_i
         docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
         .repartitionByRange(F.col("id").asc_nulls_first())
         .sortWithinPartitions(F.col("id").asc_nulls_first())
-        .mapInArrow(write, "file string, first_id bigint, n_tokens bigint")
+        .mapInArrow(with_encoder(path, write), "file string, first_id bigint, n_tokens bigint")
     )
     listing = scratch_path(spark, "token-files")
     written.write.parquet(listing)  # fixes which attempt's files count

@@ -14,7 +14,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +92,11 @@ class TokenIds:
             self._seen[piece] = found
         return found
 
+    def forget(self) -> None:
+        """Drop the remembered pieces, and give back what Arrow keeps of finished batches."""
+        self._seen, self._seen_before = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids, bounds) for successive slices of a string column.
 
@@ -136,3 +141,19 @@ class TokenIds:
 def token_ids(path: str) -> TokenIds:
     """The encoder of a file, kept for all tasks of a Python worker."""
     return TokenIds(path)
+
+
+def with_encoder(path: str, work: Callable[[TokenIds, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` as a function of batches alone, which leaves little in memory when it ends.
+
+    Spark's Python workers outlive a task, and the jobs that use them next need the room.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = token_ids(path)
+        try:
+            yield from work(encoder, batches)
+        finally:
+            encoder.forget()
+
+    return run

@@ -1,9 +1,10 @@
 import tracemalloc
+from collections import deque
 
 import pyarrow as pa
 
 from larder.llm.repeated_passages import _units
-from larder.llm.token_ids import token_ids, tokenizer_path
+from larder.llm.token_ids import token_ids, tokenizer_path, with_encoder
 from larder.llm.word_hashes import word_hashes
 
 # Made-up texts of 16 MB in all, with many different words.
@@ -30,6 +31,20 @@ def test_encoding_holds_half_of_the_texts_at_once():
     assert max(len(bounds) for _, _, bounds in encoder.encode(TEXTS)) < 700
 
 
+def test_a_worker_keeps_little_after_encoding():
+    def encode(encoder, batches):
+        for batch in batches:
+            yield from encoder.encode(batch["text"])
+
+    token_ids(tokenizer_path()).forget()
+    tracemalloc.start()
+    try:
+        deque(with_encoder(tokenizer_path(), encode)(iter([pa.record_batch({"text": TEXTS})])), maxlen=0)
+        assert tracemalloc.get_traced_memory()[0] < 2 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_passages_turn_few_texts_into_python_objects_at_once():
     class Documents:
         """Stands for a table whose single batch is handed to the job's function."""
