@@ -55,8 +55,9 @@ def _as_number(key: str, rows: DataFrame) -> Column:
     return F.conv(F.rpad(F.hex(F.substring(F.encode(F.col(key), "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
 
 
-def _bounds_below(bounds: str, number: Column) -> Column:
-    return F.coalesce(F.size(F.filter(bounds, lambda bound: bound < number)), F.lit(0))
+def _bounds_below(bounds: str, number: Column, most: int) -> Column:
+    """How many of at most ``most`` bounds are below the number; plain comparisons, which Spark compiles."""
+    return sum((F.coalesce((F.get(bounds, F.lit(k)) < number).cast("int"), F.lit(0)) for k in range(most)), F.lit(0))
 
 
 def publish_for_lookups(sales: DataFrame, root: str, files: int = 64, keys: list[str] = LOOKUP_KEYS) -> str:
@@ -73,7 +74,7 @@ def publish_for_lookups(sales: DataFrame, root: str, files: int = 64, keys: list
         number = _as_number(key, sales)
         cuts = F.percentile_approx(number, [k / splits for k in range(1, splits)] or [1.0], 10_000)
         bounds = rows.groupBy(F.col("_place").alias("_part")).agg(cuts.alias("_bounds"))  # a row for each part so far
-        range_ = _bounds_below("_bounds", number)
+        range_ = _bounds_below("_bounds", number, splits - 1)
         rows = rows.join(F.broadcast(bounds), F.col("_place") == F.col("_part")).withColumn("_place", F.col("_place") * splits + range_)
         rows, parts = rows.drop("_part", "_bounds"), parts * splits
     laid_out = rows.repartitionById(parts, F.col("_place").cast("int")).sortWithinPartitions(*keys)
@@ -89,5 +90,5 @@ def file_contents(published: DataFrame, keys: list[str] = LOOKUP_KEYS) -> DataFr
 def publish_sales_for_lookups(spark: SparkSession, raw_dir: str, root: str | None = None, files: int = 64) -> DataFrame:
     """Publish the fact for lookups by order, customer and product, and list its files."""
     root = root or scratch_path(spark, "sales-for-lookups")
-    sales = RawWarehouse(spark, raw_dir, reuse={"fct_sales"}).fct_sales()
+    sales = RawWarehouse(spark, raw_dir, reuse={"order_lines"}).fct_sales()
     return file_contents(spark.read.parquet(publish_for_lookups(sales, root, files)))

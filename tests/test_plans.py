@@ -5,6 +5,7 @@ import re
 import pytest
 
 from larder.plans import analytics, changes, core_jobs
+from larder.plans.inputs import RawWarehouse
 from tests.conftest import data_dir
 
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -43,6 +44,11 @@ def test_fact_reads_only_needed_columns(spark):
         assert not any(unused in s for s in schemas), unused
 
 
+def test_the_fact_is_built_from_stored_lines_alone(spark):
+    sales = RawWarehouse(spark, data_dir("sf0.001"), reuse={"order_lines"}).fct_sales()
+    assert "Window" not in plan_text(sales) and "uploaded_at" not in plan_text(sales)
+
+
 @pytest.mark.parametrize("job", [core_jobs.fct_sales, changes.sales_fact_changes])
 def test_order_lines_are_dealt_by_order_only(spark, job):
     plan = spark._jvm.PythonSQLUtils.explainString(job(spark, data_dir("sf0.001"))._jdf.queryExecution(), "formatted")
