@@ -49,6 +49,11 @@ def test_the_fact_is_built_from_stored_lines_alone(spark):
     assert "Window" not in plan_text(sales) and "uploaded_at" not in plan_text(sales)
 
 
+def test_customers_figures_are_summed_from_the_fact_once(spark):
+    w = RawWarehouse(spark, data_dir("sf0.001"), reuse={"fct_sales", "customer_stats"})
+    assert "total_amount_od" not in plan_text(w.dim_customer())
+
+
 @pytest.mark.parametrize("job", [core_jobs.fct_sales, changes.sales_fact_changes])
 def test_order_lines_are_dealt_by_order_only(spark, job):
     plan = spark._jvm.PythonSQLUtils.explainString(job(spark, data_dir("sf0.001"))._jdf.queryExecution(), "formatted")
