@@ -11,6 +11,12 @@ def test_row_checks_pass_and_fail(spark):
     assert report == {("not_null", "s"): 1, ("range", "d"): 1, ("encoding", "s"): 1, ("accepted_values", "id"): 0}
 
 
+def test_row_checks_give_figures_of_the_same_pass(spark):
+    df = spark.range(4)
+    for rows, found in [(df, (1, 6)), (df.where("id > 9"), (0, None))]:
+        assert [tuple(r) for r in C.count_row_checks(rows, "t", [C.in_range("id", 0, 2)], total=F.sum("id")).collect()] == [("t", "range", "id", *found)]
+
+
 def test_duplicates_orphans_and_mismatches(spark):
     child = spark.createDataFrame([(1, "p1", "x"), (2, "p9", "y"), (3, None, "z"), (3, "p1", "w")],
                                   "id long, ref string, val string")

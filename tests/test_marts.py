@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from larder.plans.inputs import RawWarehouse
-from tests.warehouse_fixture import write_raw
+from tests.warehouse_fixture import LOAD, ROWS, d, order, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,24 @@ def test_month_spine_with_and_without_last_month(warehouse):
     assert full == [dt.date(1997, 1, 1), dt.date(1997, 2, 1), dt.date(1997, 3, 1)]
     short = sorted(r.month_start for r in month_spine(warehouse.fct_sales(), "order_date", include_last=False).collect())
     assert short == full[:-1]
+
+
+def test_first_orders_of_lines_without_customer_order_or_date(spark, tmp_path):
+    undated = (*order(9, "C", d(1997, 1, 1), "France")[:3], None, *order(9, "C", d(1997, 1, 1), "France")[4:])
+    orders = [order(7, None, d(1997, 2, 1), "France"), order(8, None, d(1997, 1, 5), "France"), undated,
+              (10, None, *undated[2:])]
+    lines = [(order_id, 1, 10.0, 1, 0.0, LOAD) for order_id in (7, 7, 8, 9, 10, 77)]  # one line comes twice, one has no order
+    raw = write_raw(spark, str(tmp_path), ROWS | {"order_headers": ROWS["order_headers"] + orders, "order_details": ROWS["order_details"] + lines})
+    found = {r.order_id: (r.date_of_first_order, r.new_customer_bool) for r in RawWarehouse(spark, raw).fct_sales().where("order_id > 6").collect()}
+    error = "Error! order date before first order date?!"
+    assert found == {7: (d(1997, 1, 5), "returning customer"), 8: (d(1997, 1, 5), "new customer"), 9: (d(1997, 3, 10), error),
+                     10: (d(1997, 1, 5), error), 77: (d(1997, 1, 5), error)}
+
+
+@pytest.mark.parametrize("reuse", [False, {"fct_sales", "customer_stats"}])
+def test_cohort_revenue_of_repeated_and_unpriced_lines(spark, tmp_path, reuse):
+    lines = [(5, 2, None, 1, 0.0, LOAD), (5, 1, 10.0, 3, 0.25, LOAD), (77, 1, 10.0, 1, 0.0, LOAD)]
+    raw = write_raw(spark, str(tmp_path), ROWS | {"order_details": ROWS["order_details"] + lines})
+    rows = {(r.cohort_month, r.cohort_country): r for r in RawWarehouse(spark, raw, reuse=reuse).dim_monthly_cohorts().collect()}
+    france = rows[dt.date(1997, 3, 1), "France"]
+    assert (france.customer_ids, france.total_cohort_amount_od, france.total_cohort_amount_p) == ([3], Decimal("22.50"), Decimal("23.65"))

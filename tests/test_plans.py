@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from larder.plans import analytics, changes, core_jobs
+from larder.plans import analytics, changes, core_jobs, quality
 from larder.plans.inputs import RawWarehouse
 from tests.conftest import data_dir
 
@@ -60,3 +60,24 @@ def test_order_lines_are_dealt_by_order_only(spark, job):
     dealt = [by for columns, by in re.findall(r"\) Exchange.*\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan) if "quantity#" in columns]
     assert dealt
     assert all(re.match(r"hashpartitioning\(order_id#\w+, \d+\)", by) for by in dealt), dealt
+
+
+def scans(df, table: str) -> set[str]:
+    """Filters and columns of a plan's scans of one table; Spark shares those that are equal."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(rf"Location: .*{table}.*\n((?:PushedFilters: .*\n)?ReadSchema: .*)", plan))
+
+
+@pytest.mark.parametrize("table", ["order_headers", "order_details"])
+def test_first_orders_take_one_more_scan(spark, table):
+    assert len(scans(core_jobs.fct_sales(spark, data_dir("sf0.001")), table)) == 2
+
+
+def test_cohort_revenue_comes_from_the_customers_figures(spark):
+    w = RawWarehouse(spark, data_dir("sf0.001"), reuse={"fct_sales", "customer_stats", "dim_customer"})
+    found = scans(w.dim_monthly_cohorts(), "larder-fct_sales")
+    assert found and not any("total_amount" in columns for columns in found)
+
+
+def test_mart_report_needs_no_second_pass_over_the_fact(spark):
+    assert not scans(quality.mart_quality_report(spark, data_dir("sf0.001")), "larder-fct_sales")
