publish_sales_by_month: deal lines by month without building the fact twice

Symptom: publishing the sales fact by month worked out the whole fact two times.
Evidence: dealing rows by ranges of month and order samples them first. On 0.10 GB of raw tables, one stage read 236 MB of shuffled rows and joined them all just for that sample.
Fix: rows are now rebalanced by month, which needs no sample; adaptive execution still splits large months over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2274 -> 1380 s, shuffle 8.29 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.44 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 9470 -> 5675 s, shuffle 50.56 -> 45.41 GB, spill 0.01 -> 0.01 GB, read 10.87 -> 8.65 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 1145 -> 1145 MB; with hot keys, at 1 GB of input CPU 1782 -> 1771 s, shuffle 8.23 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.43 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 738 -> 805 MB.

@@ -19,9 +19,11 @@ def publish_by_month(sales: DataFrame, root: str) -> str:
     """Store the fact in one folder per order month; lines without a date get their own.
 
     The new version replaces the old one as a whole: nothing is added to a month, and a
-    month without lines disappears.
+    month without lines disappears.  Adaptive execution splits large months over several
+    tasks; each file is sorted by order, but the files of a month overlap in their orders.
     """
-    return store.publish_version(sales.withColumn(MONTH, month_start("order_date")), root, layout_by=[MONTH, "order_id"], partition_by=MONTH)
+    by_month = sales.withColumn(MONTH, month_start("order_date")).hint("rebalance", MONTH)
+    return store.publish_version(by_month, root, sort_by=[MONTH, "order_id"], partition_by=MONTH)
 
 
 def month_contents(published: DataFrame) -> DataFrame:

@@ -33,6 +33,23 @@ def test_months_are_replaced_and_read_alone(spark, tmp_path):
     assert [r.month_start for r in months] == [dt.date(1997, 1, 1)] and months[0].line_count == 4
 
 
+def test_months_are_dealt_without_working_out_the_fact_twice(spark, tmp_path, monkeypatch):
+    # Dealing rows by ranges first samples them, for which Spark works out the whole fact once more.
+    made = {}
+    monkeypatch.setattr(store, "publish_version", lambda df, root, **layout: made.update(layout, plan=df._jdf.queryExecution().executedPlan().toString()))
+    published_sales.publish_by_month(RawWarehouse(spark, data_dir("sf0.001")).fct_sales(), str(tmp_path))
+    assert "layout_by" not in made and "REBALANCE_PARTITIONS_BY_COL" in made["plan"]
+
+
+def test_lines_of_odd_orders_are_published_once(spark, tmp_path):
+    undated = (*order(8, "A", d(1997, 1, 1), "Germany")[:3], None, *order(8, "A", d(1997, 1, 1), "Germany")[4:])
+    raw = with_rows(spark, tmp_path / "raw", order_headers=[order(7, None, d(1997, 3, 5), "Germany"), undated],
+                    order_details=[(7, 1, None, 1, 0.0, LOAD), (7, 1, None, 1, 0.0, LOAD), (8, 1, 10.0, 1, 0.0, LOAD), (77, 1, 10.0, 1, 0.0, LOAD)])
+    months = {str(r.month_start): (r.line_count, r.order_count, str(r.revenue_od)) for r in
+              published_sales.publish_sales_by_month(spark, raw, str(tmp_path / "sales")).collect()}
+    assert months == {"1997-01-01": (4, 3, "37.73"), "1997-03-01": (3, 3, "67.50"), "None": (2, 2, "20.00")}
+
+
 def test_each_lookup_reads_at_most_half_of_the_files(spark, tmp_path):
     sales = RawWarehouse(spark, data_dir("sf0.01")).fct_sales()
     files = published_sales.file_contents(spark.read.parquet(published_sales.publish_for_lookups(sales, str(tmp_path)))).collect()
