dim_monthly_cohorts: sum up customers' orders once

Symptom: building the cohorts read the stored sales fact again for each figure of the customers.
Evidence: on 0.10 GB of raw tables the job read 45,428,094 rows. It summed the fact by order three times, for the largest orders and for each of the two top-ten flags, and then once more for the cohorts' revenue.
Fix: the job now stores each customer's figures once, and all four uses read them back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2162 -> 1431 s, shuffle 7.78 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.00 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 9009 -> 6545 s, shuffle 50.46 -> 34.89 GB, spill 0.01 -> 0.01 GB, read 23.64 -> 12.35 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 1145 -> 1145 MB; with hot keys, at 1 GB of input CPU 1607 -> 1982 s, shuffle 7.59 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.96 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 738 -> 805 MB.

@@ -56,4 +56,4 @@ def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_monthly_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly acquisition cohorts per customer country on a gap-free month grid."""
-    return RawWarehouse(spark, raw_dir, reuse={"fct_sales", "dim_customer"}).dim_monthly_cohorts()
+    return RawWarehouse(spark, raw_dir, reuse={"fct_sales", "customer_stats", "dim_customer"}).dim_monthly_cohorts()

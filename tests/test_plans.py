@@ -81,3 +81,7 @@ def test_cohort_revenue_comes_from_the_customers_figures(spark):
 
 def test_mart_report_needs_no_second_pass_over_the_fact(spark):
     assert not scans(quality.mart_quality_report(spark, data_dir("sf0.001")), "larder-fct_sales")
+
+
+def test_cohorts_sum_up_the_fact_once(spark):
+    assert not any("total_amount" in columns for columns in scans(core_jobs.dim_monthly_cohorts(spark, data_dir("sf0.001")), "larder-fct_sales"))
